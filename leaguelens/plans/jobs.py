@@ -3,9 +3,10 @@
 Correctness is defined by the full rebuild; the incremental refresh must
 produce the same table.  It finds the (league, gameweek) pairs that new rows
 touch, recomputes exactly those pairs from the log, keeps the stored rows of
-every other league in the same gameweeks, stages the result in the shared
-checkpoint folder and then replaces only those gameweek partitions.
-Gameweeks that no new row touches are not rewritten at all.
+every other league in the same gameweeks, and replaces only those gameweek
+partitions.  Gameweeks that no new row touches are not rewritten at all.
+Parquet has no atomic multi-partition commit: a refresh interrupted during
+its commit is repaired by a rebuild, which always defines the table.
 """
 
 from __future__ import annotations
@@ -28,7 +29,6 @@ from leaguelens.operators.reports import (
     team_summary,
 )
 from leaguelens.operators.snapshots import backfill_history, snapshots_from_parsed
-from leaguelens.session import new_workspace
 from leaguelens.sources.calendar import Calendar
 from leaguelens.sources.payloads import parse_feeds, rejected_payloads
 from leaguelens.sources.tables import (
@@ -38,24 +38,15 @@ from leaguelens.sources.tables import (
     overwrite_gameweeks,
     put_log_batch,
     quarantine_rows,
+    log_files,
     read_gameweek_table,
     read_log,
-    read_log_between,
+    rows_between,
 )
 
 # Leagues without any log row up to this instant get their history back-filled.
 BACKFILL_CUTOFF = datetime(2025, 8, 31, tzinfo=timezone.utc)
 
-# Upper bound of the open-ended last period when scanning the log by time.
-_END_OF_TIME = datetime(9999, 12, 31, tzinfo=timezone.utc)
-
-
-def _delete_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this job created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
 
 # --------------------------------------------------------------------- rebuild
 
@@ -95,10 +86,14 @@ def refresh_gameweeks(
     """
     calendar.require_valid()
     table = read_gameweek_table(spark, table_path)
-    log = read_log(spark, log_path)
+    files = log_files(spark, log_path)
     if new_rows is None:
-        marks = high_water_mark(log, table)
-        new_rows = log.join(marks, "league_id", "inner").where(F.col("update") > F.col("mark"))
+        marks = high_water_mark(files.select("league_id"), table)
+        new_rows = (
+            files.join(marks, "league_id", "inner")
+            .where(F.col("update") > F.col("mark"))
+            .select(*schemas.SNAPSHOT_COLUMNS)
+        )
     touched = (
         label_periods(new_rows.select(*schemas.SNAPSHOT_COLUMNS), calendar)
         .where(F.col("gameweek").isNotNull() & F.col("league_entry").isNotNull())
@@ -110,24 +105,15 @@ def refresh_gameweeks(
     labels = sorted(r["gameweek"] for r in touched.select("gameweek").distinct().collect())
     if not labels:
         return RefreshResult([])
-    bounds = (
-        calendar.periods.where(F.col("gameweek").isin(labels))
-        .agg(
-            F.min("deadline_time").alias("start"),
-            F.max(F.coalesce("next_deadline_time", F.lit(_END_OF_TIME))).alias("stop"),
-        )
-        .first()
-    )
-    relevant = read_log_between(spark, log_path, bounds["start"], bounds["stop"])
+    start, stop = calendar.span_of(labels)
+    relevant = rows_between(files, start, stop)
     recomputed = newest_per_team_period(
         label_periods(relevant, calendar).join(touched, ["league_id", "gameweek"], "left_semi")
     )
     kept = table.where(F.col("gameweek").isin(labels)).join(touched, ["league_id", "gameweek"], "left_anti")
-    staged_path = new_workspace(spark, "gameweek-staging")
-    recomputed.unionByName(kept).write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.schema(schemas.GAMEWEEK).parquet(staged_path)
-    overwrite_gameweeks(staged, table_path)
-    _delete_own_folder(spark, staged_path)
+    # Dynamic overwrite stages the new files and swaps only these partitions at
+    # commit, after every task has finished reading the rows it keeps.
+    overwrite_gameweeks(recomputed.unionByName(kept), table_path)
     return RefreshResult(labels)
 
 
@@ -140,6 +126,40 @@ class AppendResult:
     log_path: str
 
 
+class ParsedDelivery:
+    """One delivery of landed payloads, parsed once and kept for every write that needs it."""
+
+    def __init__(self, feeds: DataFrame):
+        self.parsed = parse_feeds(feeds).persist(StorageLevel.MEMORY_AND_DISK)
+        self.snapshots = snapshots_from_parsed(self.parsed)
+        self.rejected = rejected_payloads(self.parsed)
+
+    def release(self) -> None:
+        self.parsed.unpersist()
+
+    def __enter__(self) -> "ParsedDelivery":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.release()
+
+
+def write_delivery(
+    spark: SparkSession,
+    delivery: ParsedDelivery,
+    log_path: str,
+    quarantine_path: str | None,
+    ingest_id: str,
+    exactly_once: bool,
+) -> None:
+    if quarantine_path is not None and not delivery.rejected.isEmpty():
+        quarantine_rows(spark, delivery.rejected, quarantine_path, ingest_id)
+    if exactly_once:
+        put_log_batch(spark, delivery.snapshots, log_path, ingest_id)
+    else:
+        append_to_log(spark, delivery.snapshots, log_path, ingest_id)
+
+
 def append_snapshots(
     spark: SparkSession,
     feeds: DataFrame,
@@ -151,31 +171,16 @@ def append_snapshots(
     """Append the snapshots of every ingestible payload in ``feeds`` to the log.
 
     Rejected payloads go to ``quarantine_path`` with their text and reason.
-    The parse is kept for the two writes.  With ``exactly_once`` the batch
-    replaces its own ingest partition instead of adding files, so writing
-    the same batch again (a replayed stream batch) leaves one copy.
+    With ``exactly_once`` the batch replaces its own ingest partition instead
+    of adding files, so writing the same batch again (a replayed stream
+    batch) leaves one copy.
     """
     ingest_id = ingest_id or new_ingest_id()
-    parsed = parse_feeds(feeds).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if quarantine_path is not None:
-            quarantine_rows(spark, rejected_payloads(parsed), quarantine_path, ingest_id)
-        snapshots = snapshots_from_parsed(parsed)
-        if exactly_once:
-            put_log_batch(spark, snapshots, log_path, ingest_id)
-        else:
-            append_to_log(spark, snapshots, log_path, ingest_id)
-    finally:
-        parsed.unpersist()
+    with ParsedDelivery(feeds) as delivery:
+        write_delivery(spark, delivery, log_path, quarantine_path, ingest_id, exactly_once)
     return AppendResult(ingest_id, log_path)
 
 
-def appended_rows(spark: SparkSession, log_path: str, ingest_id: str) -> DataFrame:
-    """The rows one append wrote, read from its own partition."""
-    raw = spark.read.schema(schemas.LOG_STORAGE).parquet(log_path)
-    return raw.where(F.col("ingest") == ingest_id).select(*schemas.SNAPSHOT_COLUMNS)
-
-
 def leagues_needing_backfill(log: DataFrame, history: DataFrame, cutoff: datetime) -> DataFrame:
     """History leagues whose log holds no row at or before ``cutoff``."""
     present = history_present(log, history, cutoff)
@@ -214,10 +219,10 @@ def daily_run(
 ) -> RefreshResult:
     """Append one delivery of payloads and refresh the gameweeks its rows touch."""
     calendar.require_valid()
-    appended = append_snapshots(spark, feeds, log_path, quarantine_path, ingest_id, exactly_once)
-    return refresh_gameweeks(
-        spark, log_path, table_path, calendar, appended_rows(spark, log_path, appended.ingest_id)
-    )
+    ingest_id = ingest_id or new_ingest_id()
+    with ParsedDelivery(feeds) as delivery:
+        write_delivery(spark, delivery, log_path, quarantine_path, ingest_id, exactly_once)
+        return refresh_gameweeks(spark, log_path, table_path, calendar, delivery.snapshots)
 
 
 # ------------------------------------------------------------------- dashboard

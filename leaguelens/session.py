@@ -30,28 +30,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names in ``spark.checkpoint.dir``.
 
     Stored tables, staging folders and stream checkpoints of a run live below
-    it.  When the setting is absent and Spark runs in local mode (tests, a
-    laptop), a fresh folder is created and registered as the checkpoint
-    directory; on a cluster the setting is required.
+    it, and it is registered as the checkpoint directory of the context.
+    When the setting is absent and Spark runs in local mode (tests, a
+    laptop), a fresh folder is created for it; on a cluster the setting is
+    required.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if jdir.isDefined():
+        return jdir.get().rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    )
     if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            configured = jdir.get()
-    if configured:
-        return configured.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    local_dir = tempfile.mkdtemp(prefix="leaguelens-")
-    spark.conf.set("spark.checkpoint.dir", local_dir)
-    spark.sparkContext.setCheckpointDir(local_dir)
-    return local_dir
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        configured = tempfile.mkdtemp(prefix="leaguelens-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    spark.sparkContext.setCheckpointDir(configured)
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    return (jdir.get() if jdir.isDefined() else configured).rstrip("/")
 
 
 def new_workspace(spark: SparkSession, name: str) -> str:

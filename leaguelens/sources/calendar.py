@@ -10,11 +10,12 @@ calendar, and no row of the log is shuffled when that table is broadcast.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leaguelens import schemas
 from leaguelens.functions import gameweek_label, parse_instant, period_end
@@ -23,6 +24,21 @@ from leaguelens.functions import gameweek_label, parse_instant, period_end
 # one per round.  It is broadcast only while it stays below this many rows.
 MAX_BROADCAST_BUCKETS = 200_000
 
+# A season calendar lists a few dozen rounds; a document with more is refused.
+MAX_ROUNDS = 10_000
+
+PERIODS = T.StructType(
+    [
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("id", T.IntegerType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("deadline_time", T.TimestampType()),
+        T.StructField("next_deadline_time", T.TimestampType()),
+        T.StructField("end_time", T.TimestampType()),
+        T.StructField("gameweek", T.StringType()),
+    ]
+)
+
 
 class InvalidCalendar(ValueError):
     """The calendar cannot assign periods unambiguously."""
@@ -157,6 +173,7 @@ class Calendar:
     """One calendar version, checked, ready to assign periods to capture times."""
 
     periods: DataFrame
+    rounds: list
     events: int
     missing: int
     disorder: int
@@ -164,6 +181,7 @@ class Calendar:
     first_day: date | None
     last_day: date | None
     bucket_rows: int
+    _buckets: DataFrame | None = field(default=None, repr=False)
 
     @property
     def valid(self) -> bool:
@@ -171,34 +189,40 @@ class Calendar:
 
     @classmethod
     def of(cls, version: DataFrame) -> "Calendar":
-        """Check one version with a single small aggregate over its rounds."""
-        rounds = periods(version)
-        stats = rounds.agg(
-            F.count("*").alias("events"),
-            F.count_if(F.col("deadline_time").isNull()).alias("missing"),
-            F.count_if(
-                F.col("deadline_time").isNotNull()
-                & F.col("next_deadline_time").isNotNull()
-                & (F.col("next_deadline_time") <= F.col("deadline_time"))
-            ).alias("disorder"),
-            F.min("deadline_time").alias("first_deadline"),
-            F.to_date(F.min("deadline_time")).alias("first_day"),
-            F.to_date(F.max("deadline_time")).alias("last_day"),
-        ).first()
-        if stats["first_day"] is None:
-            bucket_rows = 0
-        else:
-            span = (stats["last_day"] - stats["first_day"]).days + 1
-            bucket_rows = span + int(stats["events"])
+        """Read and check one version.
+
+        A calendar is one document with one row per round, so its rounds are
+        brought to the driver once (refused beyond ``MAX_ROUNDS``) and kept
+        as a local relation: later plans neither re-read nor re-parse the
+        document, and the period table they broadcast is built from it.
+        """
+        rounds = periods(version).withColumn("_day", F.to_date("deadline_time"))
+        head = rounds.limit(MAX_ROUNDS + 1).collect()
+        if len(head) > MAX_ROUNDS:
+            raise InvalidCalendar(f"calendar has more than {MAX_ROUNDS} rounds")
+        spark = version.sparkSession
+        local = spark.createDataFrame([r[:-1] for r in head], PERIODS)
+        parsed = [r for r in head if r["deadline_time"] is not None]
+        disorder = sum(
+            1
+            for r in head
+            if r["deadline_time"] is not None
+            and r["next_deadline_time"] is not None
+            and r["next_deadline_time"] <= r["deadline_time"]
+        )
+        first_day = min((r["_day"] for r in parsed), default=None)
+        last_day = max((r["_day"] for r in parsed), default=None)
+        span = (last_day - first_day).days + 1 if parsed else 0
         return cls(
-            periods=rounds,
-            events=int(stats["events"]),
-            missing=int(stats["missing"]),
-            disorder=int(stats["disorder"]),
-            first_deadline=stats["first_deadline"],
-            first_day=stats["first_day"],
-            last_day=stats["last_day"],
-            bucket_rows=bucket_rows,
+            periods=local,
+            rounds=[r.asDict() for r in head],
+            events=len(head),
+            missing=len(head) - len(parsed),
+            disorder=disorder,
+            first_deadline=min((r["deadline_time"] for r in parsed), default=None),
+            first_day=first_day,
+            last_day=last_day,
+            bucket_rows=span + len(head),
         )
 
     @classmethod
@@ -218,8 +242,23 @@ class Calendar:
             )
         return self
 
+    def span_of(self, labels: list[str]):
+        """[start, stop) covering the periods with these labels; stop is None when open-ended."""
+        chosen = [r for r in self.rounds if r["gameweek"] in set(labels) and r["deadline_time"] is not None]
+        if not chosen:
+            return None, None
+        start = min(r["deadline_time"] for r in chosen)
+        stops = [r["next_deadline_time"] for r in chosen]
+        stop = None if any(x is None for x in stops) else max(stops)
+        return start, stop
+
     def buckets(self) -> DataFrame:
         """(day, period) pairs: every UTC day a period touches, for the equi-join."""
+        if self._buckets is None:
+            self._buckets = self._build_buckets()
+        return self._buckets
+
+    def _build_buckets(self) -> DataFrame:
         last_day = F.lit(self.last_day)
         usable = self.periods.where(
             F.col("deadline_time").isNotNull()

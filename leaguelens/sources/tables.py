@@ -52,22 +52,23 @@ def ensure_log(spark: SparkSession, log_path: str) -> None:
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     """The snapshot log with its twelve columns; storage partitions are hidden."""
-    return (
-        spark.read.schema(schemas.LOG_STORAGE)
-        .parquet(log_path)
-        .select(*schemas.SNAPSHOT_COLUMNS)
-    )
+    return log_files(spark, log_path).select(*schemas.SNAPSHOT_COLUMNS)
+
 
+def log_files(spark: SparkSession, log_path: str) -> DataFrame:
+    """The log with its storage partition columns; listing the folder happens here, once."""
+    return spark.read.schema(schemas.LOG_STORAGE).parquet(log_path)
 
-def read_log_between(spark: SparkSession, log_path: str, start, stop) -> DataFrame:
-    """Log rows captured in [start, stop); UTC days outside the range are pruned."""
-    raw = spark.read.schema(schemas.LOG_STORAGE).parquet(log_path)
-    return raw.where(
-        (F.col("update_date") >= F.to_date(F.lit(start)))
-        & (F.col("update_date") <= F.to_date(F.lit(stop)))
-        & (F.col("update") >= F.lit(start))
-        & (F.col("update") < F.lit(stop))
-    ).select(*schemas.SNAPSHOT_COLUMNS)
+
+def rows_between(files: DataFrame, start, stop) -> DataFrame:
+    """Log rows captured in [start, stop) (``stop`` None: no upper bound).
+
+    The same bounds on the UTC capture date prune whole partitions.
+    """
+    cond = (F.col("update_date") >= F.to_date(F.lit(start))) & (F.col("update") >= F.lit(start))
+    if stop is not None:
+        cond = cond & (F.col("update_date") <= F.to_date(F.lit(stop))) & (F.col("update") < F.lit(stop))
+    return files.where(cond).select(*schemas.SNAPSHOT_COLUMNS)
 
 
 def _log_rows(snapshots: DataFrame, ingest_id: str) -> DataFrame:
