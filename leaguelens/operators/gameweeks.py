@@ -3,15 +3,15 @@
 The gameweek table keeps, per (league, team, gameweek), the row with the
 greatest capture time; equal capture times fall back to the greatest total,
 event_total, best_gw and progress, then the remaining columns, so the choice
-is deterministic.  It is computed as a ``max`` over a struct whose leading
-fields are that order: an aggregate, so each map task reduces its rows to
-one candidate per key before the shuffle and a heavily polled league costs
-no more in the reduce stage than a quiet one.
+is deterministic.  It is a rank-limited window: Spark keeps only the first
+row per key within each map task before the shuffle (``WindowGroupLimit``),
+so a heavily polled league sends at most one row per team and period from
+each task, and the reduce side costs no more than for a quiet league.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaguelens import schemas
@@ -51,12 +51,9 @@ def newest_per_team_period(labelled: DataFrame) -> DataFrame:
     or a period are dropped.
     """
     keyed = labelled.where(F.col("gameweek").isNotNull() & F.col("league_entry").isNotNull())
-    best = keyed.groupBy(*TEAM_PERIOD).agg(
-        F.max(F.struct(*[F.col(c) for c in NEWEST_FIRST + _CARRIED])).alias("_row")
-    )
-    return best.select(
-        *[F.col(c) if c in TEAM_PERIOD else F.col(f"_row.{c}").alias(c) for c in schemas.GAMEWEEK_COLUMNS]
-    )
+    order = Window.partitionBy(*TEAM_PERIOD).orderBy(*[F.desc_nulls_last(c) for c in NEWEST_FIRST + _CARRIED])
+    ranked = keyed.withColumn("_n", F.row_number().over(order))
+    return ranked.where(F.col("_n") == 1).select(*schemas.GAMEWEEK_COLUMNS)
 
 
 def label_periods(log: DataFrame, calendar: Calendar) -> DataFrame:

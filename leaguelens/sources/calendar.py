@@ -200,8 +200,7 @@ class Calendar:
         head = rounds.limit(MAX_ROUNDS + 1).collect()
         if len(head) > MAX_ROUNDS:
             raise InvalidCalendar(f"calendar has more than {MAX_ROUNDS} rounds")
-        spark = version.sparkSession
-        local = spark.createDataFrame([r[:-1] for r in head], PERIODS)
+        local = version.sparkSession.createDataFrame([tuple(r[:-1]) for r in head], PERIODS)
         parsed = [r for r in head if r["deadline_time"] is not None]
         disorder = sum(
             1

@@ -33,10 +33,9 @@ def parse_feeds(feeds: DataFrame) -> DataFrame:
     parsed = feeds.withColumn("_typed", typed)
     typed_ok = F.col("_typed").isNotNull() & F.col(f"_typed.{schemas.CORRUPT_COLUMN}").isNull()
     loose = F.from_json(F.col("payload"), schemas.LOOSE_PAYLOAD, _PARSE_OPTIONS)
-    is_object = F.when(typed_ok, F.lit(True)).otherwise(
-        F.coalesce(loose.isNotNull() & loose[schemas.CORRUPT_COLUMN].isNull(), F.lit(False))
-    )
-    parsed = parsed.withColumn("_is_object", is_object)
+    parsed = parsed.withColumn("_typed_ok", typed_ok).withColumn("_loose", F.when(~typed_ok, loose))
+    loose_ok = F.col("_loose").isNotNull() & F.col(f"_loose.{schemas.CORRUPT_COLUMN}").isNull()
+    parsed = parsed.withColumn("_is_object", F.col("_typed_ok") | F.coalesce(loose_ok, F.lit(False)))
     doc = F.when(F.col("_is_object"), F.col("_typed"))
     reason = F.when(~F.col("_is_object"), F.lit(MALFORMED)).when(
         F.col("_typed.standings").isNull(), F.lit(NO_STANDINGS)
