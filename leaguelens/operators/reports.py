@@ -187,6 +187,25 @@ def rank_trajectory(table: DataFrame) -> DataFrame:
     )
 
 
+def rank_movement(table: DataFrame) -> DataFrame:
+    """Per team and gameweek, the places gained since the team's previous gameweek row.
+
+    ``places`` is the previous rank minus the current one (positive means the
+    team climbed) and NULL for a team's first gameweek.  The window runs per
+    team over at most one row per round.
+    """
+    numbered = table.select(
+        "league_id",
+        "league_entry",
+        "gameweek",
+        gameweek_number(F.col("gameweek")).alias("round"),
+        "rank",
+    )
+    previous = Window.partitionBy("league_id", "league_entry").orderBy("round")
+    with_previous = numbered.withColumn("previous_rank", F.lag("rank").over(previous))
+    return with_previous.withColumn("places", F.col("previous_rank") - F.col("rank"))
+
+
 def gameweek_points_percentiles(table: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per gameweek across leagues: rows and approximate 50th, 90th and 99th points percentiles.
 

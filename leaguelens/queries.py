@@ -235,6 +235,10 @@ def rank_trajectory(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.rank_trajectory(Inputs(spark, base_dir).gameweek_table())
 
 
+def rank_movement(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.rank_movement(Inputs(spark, base_dir).gameweek_table())
+
+
 def team_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.team_summary(Inputs(spark, base_dir).gameweek_table())
 

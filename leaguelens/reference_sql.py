@@ -73,6 +73,7 @@ QUERIES = (
     "gameweek_flag_counts",
     "weekly_top_scorers",
     "rank_trajectory",
+    "rank_movement",
     "gameweek_coverage",
     "unassigned_snapshots",
     "last_update",
