@@ -72,11 +72,14 @@ def rows_between(files: DataFrame, start, stop) -> DataFrame:
 
 
 def _log_rows(snapshots: DataFrame, ingest_id: str) -> DataFrame:
+    """Rows in storage layout.  The rebalance hint lets adaptive execution give
+    each date partition a few well-sized files: busy days are split across
+    tasks, quiet ones merged."""
     return snapshots.select(
         *[F.col(c) for c in schemas.SNAPSHOT_COLUMNS],
         F.lit(ingest_id).alias("ingest"),
         F.to_date("update").alias("update_date"),
-    )
+    ).hint("rebalance", "update_date")
 
 
 def append_to_log(
@@ -128,6 +131,7 @@ def overwrite_gameweek_table(table: DataFrame, table_path: str) -> None:
     """Replace the whole gameweek table, also when ``table`` has no rows."""
     (
         table.select(*schemas.GAMEWEEK_COLUMNS)
+        .hint("rebalance", "gameweek")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("gameweek")
@@ -139,6 +143,7 @@ def overwrite_gameweeks(rows: DataFrame, table_path: str) -> None:
     """Replace only the gameweek partitions present in ``rows``."""
     (
         rows.select(*schemas.GAMEWEEK_COLUMNS)
+        .hint("rebalance", "gameweek")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("gameweek")
