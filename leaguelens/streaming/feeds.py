@@ -103,7 +103,6 @@ def start_feed_ingest(
         feed_stream(spark, landing_path, max_files_per_trigger)
         .writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint_path)
-        .queryName(name)
     )
     return _trigger(writer, available_now, interval).start()
 
@@ -132,7 +131,6 @@ def start_freshness(
         freshest.writeStream.outputMode("complete")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint_path)
-        .queryName("freshness")
     )
     return _trigger(writer, available_now, interval).start()
 
