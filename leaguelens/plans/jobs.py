@@ -38,10 +38,9 @@ from leaguelens.sources.tables import (
     overwrite_gameweeks,
     put_log_batch,
     quarantine_rows,
-    log_files,
+    log_range,
     read_gameweek_table,
     read_log,
-    rows_between,
 )
 
 # Leagues without any log row up to this instant get their history back-filled.
@@ -86,14 +85,10 @@ def refresh_gameweeks(
     """
     calendar.require_valid()
     table = read_gameweek_table(spark, table_path)
-    files = log_files(spark, log_path)
     if new_rows is None:
-        marks = high_water_mark(files.select("league_id"), table)
-        new_rows = (
-            files.join(marks, "league_id", "inner")
-            .where(F.col("update") > F.col("mark"))
-            .select(*schemas.SNAPSHOT_COLUMNS)
-        )
+        log = read_log(spark, log_path)
+        marks = high_water_mark(log, table)
+        new_rows = log.join(marks, "league_id", "inner").where(F.col("update") > F.col("mark"))
     touched = (
         label_periods(new_rows.select(*schemas.SNAPSHOT_COLUMNS), calendar)
         .where(F.col("gameweek").isNotNull() & F.col("league_entry").isNotNull())
@@ -106,7 +101,7 @@ def refresh_gameweeks(
     if not labels:
         return RefreshResult([])
     start, stop = calendar.span_of(labels)
-    relevant = rows_between(files, start, stop)
+    relevant = log_range(spark, log_path, start, stop)
     recomputed = newest_per_team_period(
         label_periods(relevant, calendar).join(touched, ["league_id", "gameweek"], "left_semi")
     )

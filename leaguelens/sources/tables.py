@@ -7,6 +7,7 @@ or partition-less folder still reads back with the right columns.
 from __future__ import annotations
 
 import uuid
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,10 @@ def read_input(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 # ---------------------------------------------------------------- snapshot log
 
+# Storage layout of the log: UTC capture date first, so a reader of a time
+# range opens only those date folders; then the append that wrote the rows.
+LOG_PARTITIONS = ("update_date", "ingest")
+
 
 def new_ingest_id(prefix: str = "run") -> str:
     """Identifier of one append; each append writes its own ``ingest`` partition."""
@@ -45,7 +50,7 @@ def ensure_log(spark: SparkSession, log_path: str) -> None:
         (
             spark.createDataFrame([], schemas.LOG_STORAGE)
             .write.mode("ignore")
-            .partitionBy("ingest", "update_date")
+            .partitionBy(*LOG_PARTITIONS)
             .parquet(log_path)
         )
 
@@ -71,6 +76,38 @@ def rows_between(files: DataFrame, start, stop) -> DataFrame:
     return files.where(cond).select(*schemas.SNAPSHOT_COLUMNS)
 
 
+def _utc_day(instant: datetime) -> date:
+    return instant.astimezone(timezone.utc).date()
+
+
+def log_range(spark: SparkSession, log_path: str, start, stop) -> DataFrame:
+    """Log rows captured in [start, stop), opening only the date folders in range.
+
+    One shallow listing of the log's top level finds the date folders; the
+    folders outside the range are never listed, which keeps an incremental
+    job's cost independent of how much history the log holds.
+    """
+    # Folder dates are UTC days; a day of margin on each side absorbs any
+    # local-time rendering of the bounds, and the exact time filter follows.
+    first = _utc_day(start) - timedelta(days=1) if start is not None else None
+    last = _utc_day(stop) + timedelta(days=1) if stop is not None else None
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(log_path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("update_date=")):
+            continue
+        day = date.fromisoformat(name.split("=", 1)[1])
+        if (first is None or day >= first) and (last is None or day <= last):
+            folders.append(status.getPath().toString())
+    if not folders:
+        return spark.createDataFrame([], schemas.SNAPSHOT)
+    files = spark.read.schema(schemas.LOG_STORAGE).option("basePath", log_path).parquet(*folders)
+    return rows_between(files, start, stop)
+
+
 def _log_rows(snapshots: DataFrame, ingest_id: str) -> DataFrame:
     """Rows in storage layout.  The rebalance hint lets adaptive execution give
     each date partition a few well-sized files: busy days are split across
@@ -95,7 +132,7 @@ def append_to_log(
     (
         _log_rows(snapshots, ingest_id)
         .write.mode("append")
-        .partitionBy("ingest", "update_date")
+        .partitionBy(*LOG_PARTITIONS)
         .parquet(log_path)
     )
     return ingest_id
@@ -112,7 +149,7 @@ def put_log_batch(spark: SparkSession, snapshots: DataFrame, log_path: str, inge
         _log_rows(snapshots, ingest_id)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ingest", "update_date")
+        .partitionBy(*LOG_PARTITIONS)
         .parquet(log_path)
     )
 
