@@ -21,11 +21,35 @@ from leaguelens.functions.expressions import BEST, PROGRESS_DOWN, PROGRESS_UP
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
+# Column headers the dashboard shows for report columns; columns not listed keep their names.
+SUMMARY_HEADERS = {
+    "entry_name": "Team",
+    "player_name": "Manager",
+    "total_green": "🟢⬆️",
+    "total_red": "🔴⬇️",
+    "progress_points": "Progress Points",
+}
+STANDINGS_HEADERS = {
+    "event_total": "GW Points",
+    "last_rank": "Last GW Rank",
+    "rank": "Rank",
+    "rank_sort": "Rank Sort",
+    "total": "Total Points",
+    "best_gw": "Best GW",
+    "entry_name": "Team",
+    "player_name": "Manager",
+}
+
 # Weights of the rank-movement score: 2 points per round climbed, -1 per round fallen.
 GREEN_POINTS = 2
 RED_POINTS = 1
 
 
+def with_headers(report: DataFrame, headers: dict[str, str]) -> DataFrame:
+    """Rename report columns to display headers; names absent from the report are ignored."""
+    return report.withColumnsRenamed({k: v for k, v in headers.items() if k in report.columns})
+
+
 def last_update(log: DataFrame) -> DataFrame:
     """Data freshness: the latest capture time per league."""
     return log.groupBy("league_id").agg(F.max("update").alias("last_update"))

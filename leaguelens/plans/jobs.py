@@ -21,12 +21,15 @@ from pyspark.sql import functions as F
 from leaguelens import schemas
 from leaguelens.operators.gameweeks import gameweek_table, label_periods, newest_per_team_period
 from leaguelens.operators.reports import (
+    STANDINGS_HEADERS,
+    SUMMARY_HEADERS,
     high_water_mark,
     history_present,
     last_standings,
     last_update,
     standings_history,
     team_summary,
+    with_headers,
 )
 from leaguelens.operators.snapshots import backfill_history, snapshots_from_parsed
 from leaguelens.sources.calendar import Calendar
@@ -226,7 +229,10 @@ DASHBOARD_SECTIONS = ("last_update", "team_summary", "last_standings", "standing
 
 
 def dashboard(log: DataFrame, table: DataFrame) -> DataFrame:
-    """The four dashboard sections as one frame: section, league, position, team, row as JSON."""
+    """The four dashboard sections as one frame: section, league, position, team, row as JSON.
+
+    Each row's JSON uses the dashboard's column headers.
+    """
 
     def section(name: str, df: DataFrame, position: str | None, team: str | None, gameweek: str | None):
         return df.select(
@@ -238,11 +244,13 @@ def dashboard(log: DataFrame, table: DataFrame) -> DataFrame:
             F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("detail"),
         )
 
-    history = standings_history(table)
+    summary = with_headers(team_summary(table), SUMMARY_HEADERS)
+    latest = with_headers(last_standings(table), STANDINGS_HEADERS)
+    history = with_headers(standings_history(table), STANDINGS_HEADERS)
     parts = [
         section("last_update", last_update(log), None, None, None),
-        section("team_summary", team_summary(table), "position", "league_entry", None),
-        section("last_standings", last_standings(table), "position", "league_entry", "gameweek"),
+        section("team_summary", summary, "position", "league_entry", None),
+        section("last_standings", latest, "position", "league_entry", "gameweek"),
         section("standings_history", history, "show_order", "league_entry", "gameweek"),
     ]
     out = parts[0]

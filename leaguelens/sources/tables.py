@@ -25,6 +25,8 @@ INPUT_SCHEMAS = {
 
 def read_input(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One landed input table ``<base_dir>/<name>.parquet``, columns selected by name."""
+    if name == "history_standings":
+        return read_history(spark, f"{base_dir.rstrip('/')}/{name}.parquet")
     df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
     schema = INPUT_SCHEMAS.get(name)
     if schema is None:
@@ -32,6 +34,12 @@ def read_input(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """Hand-entered past standings (a Parquet table), with the declared columns."""
+    df = spark.read.parquet(path)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.HISTORY.fields])
+
+
 # ---------------------------------------------------------------- snapshot log
 
 # Storage layout of the log: UTC capture date first, so a reader of a time

@@ -104,3 +104,15 @@ def test_latest_gameweek_and_freshness(golden):
     assert reports.latest_gameweek(table).first().latest == "GW2"
     assert reports.last_update(log).first().last_update.day == 30
     assert reports.high_water_mark(log, table).where(F.col("league_id") == 1).first().mark.day == 30
+
+
+def test_display_headers(golden):
+    _, table = golden
+    summary = reports.with_headers(reports.team_summary(table), reports.SUMMARY_HEADERS)
+    assert summary.columns == [
+        "league_id", "position", "league_entry", "Team", "Manager", "🟢⬆️", "🔴⬇️", "Progress Points", "best_points",
+    ]
+    standings = reports.with_headers(reports.last_standings(table), reports.STANDINGS_HEADERS)
+    assert standings.columns[4:12] == [
+        "GW Points", "Last GW Rank", "Rank", "Rank Sort", "Total Points", "Team", "Manager", "Best GW",
+    ]
