@@ -40,8 +40,8 @@ from leaguelens.sources.tables import (
     overwrite_gameweek_table,
     overwrite_gameweeks,
     put_log_batch,
-    quarantine_rows,
     log_range,
+    quarantine_rows,
     read_gameweek_table,
     read_log,
 )
@@ -92,27 +92,35 @@ def refresh_gameweeks(
         log = read_log(spark, log_path)
         marks = high_water_mark(log, table)
         new_rows = log.join(marks, "league_id", "inner").where(F.col("update") > F.col("mark"))
+    # The touched (league, gameweek) pairs are few and used three times; they
+    # are kept so that finding them (a scan of the new rows) happens once.
     touched = (
         label_periods(new_rows.select(*schemas.SNAPSHOT_COLUMNS), calendar)
         .where(F.col("gameweek").isNotNull() & F.col("league_entry").isNotNull())
         .select("league_id", "gameweek")
         .distinct()
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    # At most one label per calendar round comes back to the driver; it bounds
-    # the log scan by time and names the partitions to replace.
-    labels = sorted(r["gameweek"] for r in touched.select("gameweek").distinct().collect())
-    if not labels:
-        return RefreshResult([])
-    start, stop = calendar.span_of(labels)
-    relevant = log_range(spark, log_path, start, stop)
-    recomputed = newest_per_team_period(
-        label_periods(relevant, calendar).join(touched, ["league_id", "gameweek"], "left_semi")
-    )
-    kept = table.where(F.col("gameweek").isin(labels)).join(touched, ["league_id", "gameweek"], "left_anti")
-    # Dynamic overwrite stages the new files and swaps only these partitions at
-    # commit, after every task has finished reading the rows it keeps.
-    overwrite_gameweeks(recomputed.unionByName(kept), table_path)
-    return RefreshResult(labels)
+    try:
+        # At most one label per calendar round comes back to the driver; it
+        # bounds the log scan by time and names the partitions to replace.
+        labels = sorted(r["gameweek"] for r in touched.select("gameweek").distinct().collect())
+        if not labels:
+            return RefreshResult([])
+        start, stop = calendar.span_of(labels)
+        relevant = log_range(spark, log_path, start, stop)
+        recomputed = newest_per_team_period(
+            label_periods(relevant, calendar).join(touched, ["league_id", "gameweek"], "left_semi")
+        )
+        kept = table.where(F.col("gameweek").isin(labels)).join(
+            touched, ["league_id", "gameweek"], "left_anti"
+        )
+        # Dynamic overwrite stages the new files and swaps only these partitions
+        # at commit, after every task has finished reading the rows it keeps.
+        overwrite_gameweeks(recomputed.unionByName(kept), table_path)
+        return RefreshResult(labels)
+    finally:
+        touched.unpersist()
 
 
 # ---------------------------------------------------------------------- ingest
