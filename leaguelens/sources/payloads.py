@@ -40,9 +40,8 @@ def parse_feeds(feeds: DataFrame) -> DataFrame:
     reason = F.when(~F.col("_is_object"), F.lit(MALFORMED)).when(
         F.col("_typed.standings").isNull(), F.lit(NO_STANDINGS)
     )
-    columns = [c for c in feeds.columns]
     return parsed.select(
-        *columns, F.inline(F.array(F.struct(doc.alias("doc"), reason.alias("reason"))))
+        *feeds.columns, F.inline(F.array(F.struct(doc.alias("doc"), reason.alias("reason"))))
     )
 
 
