@@ -115,11 +115,15 @@ def start_freshness(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the newest capture time per league of the streamed payloads.
 
     The per-league maximum lives in the state store; after each batch the
-    complete result replaces the stored freshness table.
+    complete result replaces the stored freshness table.  The state holds
+    one row per league, so ``state_partitions`` may size it below the
+    session's shuffle partitions; a stateful stream records this number in
+    its checkpoint when it first starts and keeps it across restarts.
     """
     snapshots = build_snapshots(feed_stream(spark, landing_path, max_files_per_trigger))
     freshest = last_update(snapshots)
@@ -132,7 +136,15 @@ def start_freshness(
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint_path)
     )
-    return _trigger(writer, available_now, interval).start()
+    if state_partitions is None:
+        return _trigger(writer, available_now, interval).start()
+    # The stream copies the session's settings when it starts.
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return _trigger(writer, available_now, interval).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 FRESHNESS = "league_id BIGINT, last_update TIMESTAMP"
