@@ -43,6 +43,7 @@ from leaguelens.sources.tables import (
     log_range,
     quarantine_rows,
     read_gameweek_table,
+    read_gameweeks,
     read_log,
 )
 
@@ -87,10 +88,9 @@ def refresh_gameweeks(
     stored table.
     """
     calendar.require_valid()
-    table = read_gameweek_table(spark, table_path)
     if new_rows is None:
         log = read_log(spark, log_path)
-        marks = high_water_mark(log, table)
+        marks = high_water_mark(log, read_gameweek_table(spark, table_path))
         new_rows = log.join(marks, "league_id", "inner").where(F.col("update") > F.col("mark"))
     # The touched (league, gameweek) pairs are few and used three times; they
     # are kept so that finding them (a scan of the new rows) happens once.
@@ -112,9 +112,7 @@ def refresh_gameweeks(
         recomputed = newest_per_team_period(
             label_periods(relevant, calendar).join(touched, ["league_id", "gameweek"], "left_semi")
         )
-        kept = table.where(F.col("gameweek").isin(labels)).join(
-            touched, ["league_id", "gameweek"], "left_anti"
-        )
+        kept = read_gameweeks(spark, table_path, labels).join(touched, ["league_id", "gameweek"], "left_anti")
         # Dynamic overwrite stages the new files and swaps only these partitions
         # at commit, after every task has finished reading the rows it keeps.
         overwrite_gameweeks(recomputed.unionByName(kept), table_path)

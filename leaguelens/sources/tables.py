@@ -172,6 +172,20 @@ def read_gameweek_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(schemas.GAMEWEEK).parquet(table_path).select(*schemas.GAMEWEEK_COLUMNS)
 
 
+def read_gameweeks(spark: SparkSession, table_path: str, labels: list[str]) -> DataFrame:
+    """The stored rows of the named gameweeks, opening only their partition folders."""
+    folders = [f"{table_path}/gameweek={g}" for g in labels]
+    present = [f for f in folders if path_exists(spark, f)]
+    if not present:
+        return spark.createDataFrame([], schemas.GAMEWEEK)
+    return (
+        spark.read.schema(schemas.GAMEWEEK)
+        .option("basePath", table_path)
+        .parquet(*present)
+        .select(*schemas.GAMEWEEK_COLUMNS)
+    )
+
+
 def overwrite_gameweek_table(table: DataFrame, table_path: str) -> None:
     """Replace the whole gameweek table, also when ``table`` has no rows."""
     (
