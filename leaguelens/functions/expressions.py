@@ -49,9 +49,13 @@ def parse_instant(text: Column) -> Column:
     return F.try_to_timestamp(text)
 
 
+# Text form of an instant, such as 2025-08-22T00:00:00+00:00.
+INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ssxxx"
+
+
 def format_instant(ts: Column) -> Column:
     """Instant to text such as 2025-08-22T00:00:00+00:00."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ssxxx")
+    return F.date_format(ts, INSTANT_FORMAT)
 
 
 def period_end(next_deadline: Column) -> Column:

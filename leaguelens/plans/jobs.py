@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguelens import schemas
+from leaguelens.functions.expressions import INSTANT_FORMAT
 from leaguelens.operators.gameweeks import gameweek_table, label_periods, newest_per_team_period
 from leaguelens.operators.reports import (
     STANDINGS_HEADERS,
@@ -233,6 +234,9 @@ def daily_run(
 
 DASHBOARD_SECTIONS = ("last_update", "team_summary", "last_standings", "standings_history")
 
+# Times in the dashboard's rows read like 2025-08-22T00:00:00+00:00.
+JSON_OPTIONS = {"timestampFormat": INSTANT_FORMAT}
+
 
 def dashboard(log: DataFrame, table: DataFrame) -> DataFrame:
     """The four dashboard sections as one frame: section, league, position, team, row as JSON.
@@ -247,7 +251,7 @@ def dashboard(log: DataFrame, table: DataFrame) -> DataFrame:
             (F.col(position) if position else F.lit(None)).cast("int").alias("position"),
             (F.col(team) if team else F.lit(None)).cast("long").alias("league_entry"),
             (F.col(gameweek) if gameweek else F.lit(None)).cast("string").alias("gameweek"),
-            F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("detail"),
+            F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_OPTIONS).alias("detail"),
         )
 
     summary = with_headers(team_summary(table), SUMMARY_HEADERS)

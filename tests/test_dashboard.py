@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leaguelens import queries
 from leaguelens.operators import reports
+from leaguelens.plans import jobs
 from leaguelens.queries import Inputs
 from tests.compare import spark_rows
 
@@ -21,7 +22,9 @@ def rendered(spark, data_dir):
 
 def section(rendered, name, like):
     _, dashboard = rendered
-    rows = dashboard.where(F.col("section") == name).select(F.from_json("detail", like.schema).alias("r"))
+    rows = dashboard.where(F.col("section") == name).select(
+        F.from_json("detail", like.schema, jobs.JSON_OPTIONS).alias("r")
+    )
     return Counter(spark_rows(rows.select("r.*")))
 
 
@@ -43,6 +46,12 @@ def test_summary_and_standings_round_trip(rendered):
     assert section(rendered, "standings_history", history) == Counter(spark_rows(history))
 
 
+def test_times_read_as_iso_text_with_offset(rendered):
+    _, dashboard = rendered
+    detail = dashboard.where(F.col("section") == "last_update").first().detail
+    assert detail.split('"last_update":"')[1][19:25] == "+00:00"
+
+
 def test_freshness_round_trip(rendered):
     inputs, _ = rendered
     fresh = reports.last_update(inputs.log)
