@@ -33,6 +33,7 @@ from leaguelens.operators.reports import (
     with_headers,
 )
 from leaguelens.operators.snapshots import backfill_history, snapshots_from_parsed
+from leaguelens.session import new_workspace, remove_own_folder
 from leaguelens.sources.calendar import Calendar
 from leaguelens.sources.payloads import parse_feeds, rejected_payloads
 from leaguelens.sources.tables import (
@@ -68,6 +69,9 @@ def rebuild_gameweeks(log: DataFrame, calendar: Calendar, table_path: str) -> No
 # --------------------------------------------------------------------- refresh
 
 
+TOUCHED = "league_id BIGINT, gameweek STRING"
+
+
 @dataclass
 class RefreshResult:
     touched_gameweeks: list[str]
@@ -93,15 +97,19 @@ def refresh_gameweeks(
         log = read_log(spark, log_path)
         marks = high_water_mark(log, read_gameweek_table(spark, table_path))
         new_rows = log.join(marks, "league_id", "inner").where(F.col("update") > F.col("mark"))
-    # The touched (league, gameweek) pairs are few and used three times; they
-    # are kept so that finding them (a scan of the new rows) happens once.
-    touched = (
+    # The touched (league, gameweek) pairs are few and used three times.  They
+    # are written once to a scratch table in the shared folder, so finding
+    # them (a scan of the new rows) happens once and later joins see a
+    # small, file-backed input that adaptive execution can size freely.
+    scratch = new_workspace(spark, "touched")
+    (
         label_periods(new_rows.select(*schemas.SNAPSHOT_COLUMNS), calendar)
         .where(F.col("gameweek").isNotNull() & F.col("league_entry").isNotNull())
         .select("league_id", "gameweek")
         .distinct()
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .write.parquet(scratch)
     )
+    touched = spark.read.schema(TOUCHED).parquet(scratch)
     try:
         # At most one label per calendar round comes back to the driver; it
         # bounds the log scan by time and names the partitions to replace.
@@ -119,7 +127,7 @@ def refresh_gameweeks(
         overwrite_gameweeks(recomputed.unionByName(kept), table_path)
         return RefreshResult(labels)
     finally:
-        touched.unpersist()
+        remove_own_folder(spark, scratch)
 
 
 # ---------------------------------------------------------------------- ingest
