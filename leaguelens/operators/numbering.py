@@ -1,0 +1,68 @@
+"""Numbering rows 1..n within groups, in a given order, at any group size.
+
+A ranking window sends each group to one task.  That is right for groups of
+bounded size and wrong for a group holding a large share of the rows, so the
+size of the largest group is checked first (one small aggregate).  Beyond
+the bound, rows are range-partitioned on (group, order): a large group is
+spread over several partitions in order.  After a local sort each row takes
+its index within its partition, and the indexed rows are checkpointed so
+the partitions and indexes are fixed.  Then each group's partitions are
+summed into offsets (a window over at most one row per partition) and the
+offsets are joined back.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from leaguelens.session import checkpoint_root
+
+# Largest group numbered by a single window task.
+MAX_GROUP_ROWS = 2_000_000
+
+
+def largest_group(df: DataFrame, group_cols: list[str]) -> int:
+    return df.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
+
+
+def number_within(
+    df: DataFrame,
+    group_cols: list[str],
+    order: list[Column],
+    name: str,
+    max_group_rows: int = MAX_GROUP_ROWS,
+    largest: int | None = None,
+) -> DataFrame:
+    """``df`` with ``name`` = 1..n within each group, following ``order``.
+
+    ``order`` must be a total order within a group, so the numbering is
+    deterministic.  Group keys are expected to be non-NULL.
+    """
+    if largest is None:
+        largest = largest_group(df, group_cols)
+    if largest <= max_group_rows:
+        window = Window.partitionBy(*group_cols).orderBy(*order)
+        return df.withColumn(name, F.row_number().over(window))
+    return _number_by_ranges(df, group_cols, order, name)
+
+
+def _number_by_ranges(df: DataFrame, group_cols: list[str], order: list[Column], name: str) -> DataFrame:
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    keys = [F.col(c).asc() for c in group_cols] + order
+    ranged = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    indexed = (
+        ranged.withColumn("_part", F.spark_partition_id())
+        .withColumn("_index", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    spans = indexed.groupBy("_part", *group_cols).agg(
+        F.min("_index").alias("_first"), F.count("*").alias("_rows")
+    )
+    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = spans.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+    joined = indexed.join(offsets.drop("_rows"), ["_part", *group_cols], "inner")
+    position = (F.col("_offset") + F.col("_index") - F.col("_first") + 1).cast("int")
+    return joined.withColumn(name, position).drop("_part", "_index", "_first", "_offset")

@@ -1,9 +1,9 @@
 """Reports over the snapshot log and the gameweek table.
 
-Per-league numbering (``position``) uses a window partitioned by league.
-It runs after the gameweek table has reduced every team to one row per
-period, so a window partition holds at most a league's roster times its
-rounds, however often the league is polled.  Cross-league rankings
+Per-league numbering (``position``) runs after the gameweek table has
+reduced every team to one row per period, so a league holds at most its
+roster times its rounds however often it is polled; ``number_within``
+checks the largest league and numbers an oversized one across tasks.  Cross-league rankings
 (weekly top scorers) use a rank-limited window, which Spark pre-filters to
 the top rows per map task before the shuffle.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from leaguelens import schemas
 from leaguelens.functions import gameweek_label, gameweek_number, progress_symbol
 from leaguelens.functions.expressions import BEST, PROGRESS_DOWN, PROGRESS_UP
+from leaguelens.operators.numbering import MAX_GROUP_ROWS, largest_group, number_within
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -81,7 +82,7 @@ def latest_gameweek(table: DataFrame) -> DataFrame:
     )
 
 
-def team_summary(table: DataFrame) -> DataFrame:
+def team_summary(table: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Season leaderboard by rank movement, one row per team, numbered within its league.
 
     Counts are of gameweek-table rows, i.e. of gameweeks, not snapshots.
@@ -101,16 +102,17 @@ def team_summary(table: DataFrame) -> DataFrame:
     scored = counted.withColumn(
         "progress_points", GREEN_POINTS * F.col("total_green") - RED_POINTS * F.col("total_red")
     )
-    order = Window.partitionBy("league_id").orderBy(
+    order = [
         F.desc("progress_points"),
         F.desc("total_green"),
         F.asc("total_red"),
         F.desc("best_points"),
         F.asc("league_entry"),
-    )
-    return scored.select(
+    ]
+    numbered = number_within(scored, ["league_id"], order, "position", max_group_rows)
+    return numbered.select(
         "league_id",
-        F.row_number().over(order).alias("position"),
+        F.col("position").cast("int").alias("position"),
         "league_entry",
         "entry_name",
         "player_name",
@@ -127,14 +129,15 @@ def latest_gameweek_rows(table: DataFrame) -> DataFrame:
     return table.join(latest, ["league_id", "gameweek"], "left_semi")
 
 
-def last_standings(table: DataFrame) -> DataFrame:
+def last_standings(table: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Standings of each league's latest gameweek in display order, progress as symbols."""
     rows = latest_gameweek_rows(table)
-    order = Window.partitionBy("league_id").orderBy(F.asc_nulls_last("rank_sort"), F.asc("league_entry"))
-    return rows.select(
+    order = [F.asc_nulls_last("rank_sort"), F.asc("league_entry")]
+    numbered = number_within(rows, ["league_id"], order, "position", max_group_rows)
+    return numbered.select(
         "league_id",
         "gameweek",
-        F.row_number().over(order).alias("position"),
+        F.col("position").cast("int").alias("position"),
         "league_entry",
         "event_total",
         "last_rank",
@@ -148,14 +151,17 @@ def last_standings(table: DataFrame) -> DataFrame:
     )
 
 
-def standings_history(table: DataFrame) -> DataFrame:
+def standings_history(table: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Every gameweek-table row, numbered chronologically, ordered newest first for display."""
-    by_league = Window.partitionBy("league_id")
-    chronological = by_league.orderBy(F.asc("update"), F.asc_nulls_last("rank_sort"), F.asc("league_entry"))
-    numbered = table.withColumn("position", F.row_number().over(chronological))
-    newest_first = by_league.orderBy(F.desc("update"), F.asc_nulls_last("rank"), F.asc("position"))
-    return numbered.select(
-        *schemas.GAMEWEEK_COLUMNS, "position", F.row_number().over(newest_first).alias("show_order")
+    largest = largest_group(table, ["league_id"])
+    chronological = [F.asc("update"), F.asc_nulls_last("rank_sort"), F.asc("league_entry")]
+    numbered = number_within(table, ["league_id"], chronological, "position", max_group_rows, largest)
+    newest_first = [F.desc("update"), F.asc_nulls_last("rank"), F.asc("position")]
+    shown = number_within(numbered, ["league_id"], newest_first, "show_order", max_group_rows, largest)
+    return shown.select(
+        *schemas.GAMEWEEK_COLUMNS,
+        F.col("position").cast("int").alias("position"),
+        F.col("show_order").cast("int").alias("show_order"),
     )
 
 

@@ -1,0 +1,30 @@
+"""Numbering across tasks equals the single-window numbering."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from leaguelens.operators import reports
+from leaguelens.operators.numbering import number_within
+from leaguelens.queries import Inputs
+from tests.compare import spark_rows
+
+
+def test_ranges_equal_window(spark):
+    df = spark.range(0, 5000).select(
+        (F.col("id") % 3).alias("g"), (F.col("id") * 7919 % 5000).alias("k"), F.col("id")
+    )
+    order = [F.desc("k"), F.asc("id")]
+    by_window = number_within(df, ["g"], order, "n")
+    by_ranges = number_within(df, ["g"], order, "n", max_group_rows=10)
+    assert Counter(spark_rows(by_window)) == Counter(spark_rows(by_ranges))
+
+
+def test_reports_number_the_same_way_at_any_bound(spark, data_dir):
+    table = Inputs(spark, str(data_dir / "odd")).gameweek_table()
+    for report in (reports.team_summary, reports.last_standings, reports.standings_history):
+        small = Counter(spark_rows(report(table)))
+        large = Counter(spark_rows(report(table, max_group_rows=5)))
+        assert small == large, report.__name__
