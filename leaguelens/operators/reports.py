@@ -46,6 +46,17 @@ GREEN_POINTS = 2
 RED_POINTS = 1
 
 
+def league_row_bound(log: DataFrame, rounds: int) -> int:
+    """Upper bound on any league's rows in a gameweek-table report.
+
+    A league has at most one row per team and round, so its distinct teams
+    in the log times the calendar's rounds bounds every per-league report.
+    One narrow aggregate over the log, cheaper than measuring a report.
+    """
+    teams = log.groupBy("league_id").agg(F.count_distinct("league_entry").alias("teams"))
+    return (teams.agg(F.max("teams")).first()[0] or 0) * max(rounds, 1)
+
+
 def with_headers(report: DataFrame, headers: dict[str, str]) -> DataFrame:
     """Rename report columns to display headers; names absent from the report are ignored."""
     return report.withColumnsRenamed({k: v for k, v in headers.items() if k in report.columns})
@@ -82,9 +93,14 @@ def latest_gameweek(table: DataFrame) -> DataFrame:
     )
 
 
-def team_summary(table: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def team_summary(
+    table: DataFrame, max_group_rows: int = MAX_GROUP_ROWS, largest: int | None = None
+) -> DataFrame:
     """Season leaderboard by rank movement, one row per team, numbered within its league.
 
+    ``largest`` is an upper bound on rows per league if the caller knows one
+    (see ``league_row_bound``); otherwise the numbering measures it.
+
     Counts are of gameweek-table rows, i.e. of gameweeks, not snapshots.
     Each name is taken from the team's newest row where it is not NULL, so a
     renamed team shows its latest name.
@@ -109,7 +125,7 @@ def team_summary(table: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> Data
         F.desc("best_points"),
         F.asc("league_entry"),
     ]
-    numbered = number_within(scored, ["league_id"], order, "position", max_group_rows)
+    numbered = number_within(scored, ["league_id"], order, "position", max_group_rows, largest)
     return numbered.select(
         "league_id",
         F.col("position").cast("int").alias("position"),
@@ -129,11 +145,13 @@ def latest_gameweek_rows(table: DataFrame) -> DataFrame:
     return table.join(latest, ["league_id", "gameweek"], "left_semi")
 
 
-def last_standings(table: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def last_standings(
+    table: DataFrame, max_group_rows: int = MAX_GROUP_ROWS, largest: int | None = None
+) -> DataFrame:
     """Standings of each league's latest gameweek in display order, progress as symbols."""
     rows = latest_gameweek_rows(table)
     order = [F.asc_nulls_last("rank_sort"), F.asc("league_entry")]
-    numbered = number_within(rows, ["league_id"], order, "position", max_group_rows)
+    numbered = number_within(rows, ["league_id"], order, "position", max_group_rows, largest)
     return numbered.select(
         "league_id",
         "gameweek",
@@ -151,9 +169,12 @@ def last_standings(table: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> Da
     )
 
 
-def standings_history(table: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def standings_history(
+    table: DataFrame, max_group_rows: int = MAX_GROUP_ROWS, largest: int | None = None
+) -> DataFrame:
     """Every gameweek-table row, numbered chronologically, ordered newest first for display."""
-    largest = largest_group(table, ["league_id"])
+    if largest is None:
+        largest = largest_group(table, ["league_id"])
     chronological = [F.asc("update"), F.asc_nulls_last("rank_sort"), F.asc("league_entry")]
     numbered = number_within(table, ["league_id"], chronological, "position", max_group_rows, largest)
     newest_first = [F.desc("update"), F.asc_nulls_last("rank"), F.asc("position")]

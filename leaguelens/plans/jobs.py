@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from leaguelens import schemas
 from leaguelens.functions.expressions import INSTANT_FORMAT
 from leaguelens.operators.gameweeks import gameweek_table, label_periods, newest_per_team_period
+from leaguelens.operators.numbering import largest_group
 from leaguelens.operators.reports import (
     STANDINGS_HEADERS,
     SUMMARY_HEADERS,
@@ -262,9 +263,10 @@ def dashboard(log: DataFrame, table: DataFrame) -> DataFrame:
             F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_OPTIONS).alias("detail"),
         )
 
-    summary = with_headers(team_summary(table), SUMMARY_HEADERS)
-    latest = with_headers(last_standings(table), STANDINGS_HEADERS)
-    history = with_headers(standings_history(table), STANDINGS_HEADERS)
+    largest = largest_group(table, ["league_id"])
+    summary = with_headers(team_summary(table, largest=largest), SUMMARY_HEADERS)
+    latest = with_headers(last_standings(table, largest=largest), STANDINGS_HEADERS)
+    history = with_headers(standings_history(table, largest=largest), STANDINGS_HEADERS)
     parts = [
         section("last_update", last_update(log), None, None, None),
         section("team_summary", summary, "position", "league_entry", None),

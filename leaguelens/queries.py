@@ -56,6 +56,10 @@ class Inputs:
         """The gameweek table a full rebuild would store, as a lazy plan."""
         return gameweeks.gameweek_table(self.log, self.calendar())
 
+    def league_row_bound(self) -> int:
+        """Upper bound on rows per league in any report over the gameweek table."""
+        return reports.league_row_bound(self.log, self.calendar().events)
+
 
 # ------------------------------------------------------------------ calendar
 
@@ -240,15 +244,18 @@ def rank_movement(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def team_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.team_summary(Inputs(spark, base_dir).gameweek_table())
+    inputs = Inputs(spark, base_dir)
+    return reports.team_summary(inputs.gameweek_table(), largest=inputs.league_row_bound())
 
 
 def last_standings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.last_standings(Inputs(spark, base_dir).gameweek_table())
+    inputs = Inputs(spark, base_dir)
+    return reports.last_standings(inputs.gameweek_table(), largest=inputs.league_row_bound())
 
 
 def standings_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.standings_history(Inputs(spark, base_dir).gameweek_table())
+    inputs = Inputs(spark, base_dir)
+    return reports.standings_history(inputs.gameweek_table(), largest=inputs.league_row_bound())
 
 
 def dashboard_render(spark: SparkSession, base_dir: str) -> DataFrame:
