@@ -114,13 +114,15 @@ def current_entries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Enriched snapshots of every landed payload; rejected payloads are quarantined first."""
+    """Enriched snapshots of every landed payload, stored and read back.
+
+    Each payload is parsed once: the parse feeds both the quarantine of
+    rejected payloads and the stored snapshot rows.
+    """
     inputs = Inputs(spark, base_dir)
-    parsed = payloads.parse_feeds(inputs.feeds)
-    tables.quarantine_rows(
-        inputs.spark, payloads.rejected_payloads(parsed), new_workspace(inputs.spark, "quarantine"), "build"
-    )
-    return snapshots.snapshots_from_parsed(parsed)
+    root = new_workspace(inputs.spark, "snapshots")
+    jobs.append_snapshots(inputs.spark, inputs.feeds, f"{root}/log", f"{root}/quarantine")
+    return tables.read_log(inputs.spark, f"{root}/log")
 
 
 def backfill_history(spark: SparkSession, base_dir: str) -> DataFrame:
