@@ -184,3 +184,26 @@ def test_invalid_calendar_is_refused(spark):
         Calendar.of(cal.where(F.dayofmonth("fetched_at") == 1)).require_valid()
     changes = {(r.fetched_at.day, r.id) for r in calendar_changes(cal).collect()}
     assert changes == {(2, 2), (2, 3), (3, 2)}
+
+
+def test_calendar_impact_with_an_unscheduled_round_in_the_previous_version(spark):
+    from leaguelens.operators.audits import calendar_impact
+
+    versions = [
+        (utc(2025, 7, 1), [(1, "2025-08-15T17:30:00Z"), (2, None), (3, "2025-08-30T10:00:00Z")]),
+        (utc(2025, 7, 2), THREE_ROUNDS),
+    ]
+    cal = calendar_feeds(spark, versions)
+    latest, previous = Calendar.latest(cal), Calendar.previous(cal)
+    log = log_rows(
+        spark,
+        [
+            log_row(1, 1, utc(2025, 8, 1)),  # before the season under both
+            log_row(1, 1, utc(2025, 8, 20)),  # round 1 under both
+            log_row(1, 1, utc(2025, 8, 25)),  # round 2 now; round 1 (left open) before
+            log_row(1, 1, utc(2025, 9, 5)),  # round 3 now; still round 1 before
+            log_row(2, 1, utc(2025, 8, 20)),
+        ],
+    )
+    got = {r.league_id: r.rows_moved for r in calendar_impact(log, latest, previous).collect()}
+    assert got == {1: 2, 2: 0}
