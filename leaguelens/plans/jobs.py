@@ -39,6 +39,7 @@ from leaguelens.sources.calendar import Calendar
 from leaguelens.sources.payloads import parse_feeds, rejected_payloads
 from leaguelens.sources.tables import (
     append_to_log,
+    ensure_log,
     new_ingest_id,
     overwrite_gameweek_table,
     overwrite_gameweeks,
@@ -213,6 +214,7 @@ def run_ingest(
 ) -> None:
     """One scheduled run: backfill, append all landed snapshots, rebuild the gameweek table."""
     calendar = Calendar.latest(calendar_feeds).require_valid()
+    ensure_log(spark, log_path)
     log = read_log(spark, log_path)
     needing = leagues_needing_backfill(log, history, cutoff)
     backfill = backfill_history(history.join(needing, "league_id", "left_semi"), feeds)

@@ -64,7 +64,12 @@ def ensure_log(spark: SparkSession, log_path: str) -> None:
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """The snapshot log with its twelve columns; storage partitions are hidden."""
+    """The snapshot log with its twelve columns; storage partitions are hidden.
+
+    A log that does not exist yet reads as empty.
+    """
+    if not path_exists(spark, log_path):
+        return spark.createDataFrame([], schemas.SNAPSHOT)
     return log_files(spark, log_path).select(*schemas.SNAPSHOT_COLUMNS)
 
 
@@ -97,6 +102,8 @@ def log_range(spark: SparkSession, log_path: str, start, stop) -> DataFrame:
     """
     # Folder dates are UTC days; a day of margin on each side absorbs any
     # local-time rendering of the bounds, and the exact time filter follows.
+    if not path_exists(spark, log_path):
+        return spark.createDataFrame([], schemas.SNAPSHOT)
     first = _utc_day(start) - timedelta(days=1) if start is not None else None
     last = _utc_day(stop) + timedelta(days=1) if stop is not None else None
     jvm = spark.sparkContext._jvm

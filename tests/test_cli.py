@@ -17,3 +17,33 @@ def test_report_and_rebuild(spark, data_dir):
     cli.main(["rebuild", "--calendar", f"{base}/calendar_feeds.parquet", "--log", log, "--table", f"{root}/gw"])
     cli.main(["refresh", "--calendar", f"{base}/calendar_feeds.parquet", "--log", log, "--table", f"{root}/gw"])
     assert tables.read_gameweek_table(spark, f"{root}/gw").count() > 0
+
+
+def test_ingest_and_stream_once(spark, data_dir):
+    from collections import Counter
+
+    from leaguelens.operators import gameweeks
+    from leaguelens.operators.snapshots import build_snapshots
+    from leaguelens.queries import Inputs
+    from tests.compare import spark_rows
+
+    base = str(data_dir / "sf0.001")
+    inputs = Inputs(spark, base)
+    root = new_workspace(spark, "cli-ingest")
+    calendar_path = f"{base}/calendar_feeds.parquet"
+    cli.main([
+        "ingest", "--feeds", f"{base}/league_feeds.parquet", "--history", f"{base}/history_standings.parquet",
+        "--calendar", calendar_path, "--log", f"{root}/log", "--table", f"{root}/gw", "--quarantine", f"{root}/q",
+    ])
+    assert tables.read_gameweek_table(spark, f"{root}/gw").count() > 0
+    landing = f"{root}/landing"
+    inputs.feeds.write.parquet(landing)
+    cli.main([
+        "stream", "--landing", landing, "--checkpoint", f"{root}/ck", "--log", f"{root}/slog",
+        "--quarantine", f"{root}/sq", "--calendar", calendar_path, "--table", f"{root}/sgw", "--once",
+    ])
+    streamed = tables.read_log(spark, f"{root}/slog")
+    assert Counter(spark_rows(streamed)) == Counter(spark_rows(build_snapshots(inputs.feeds)))
+    assert Counter(spark_rows(tables.read_gameweek_table(spark, f"{root}/sgw"))) == Counter(
+        spark_rows(gameweeks.gameweek_table(streamed, inputs.calendar()))
+    )

@@ -112,3 +112,13 @@ def test_append_matches_columns_by_name_and_quarantines(spark):
     rejected = tables.read_quarantine(spark, quarantine)
     assert [(r.reason, r.payload) for r in rejected.collect()] == [("malformed", "<html>bad gateway</html>")] * 2
     assert rejected.where(F.col("reason").isNull()).count() == 0
+
+
+def test_ingest_creates_a_missing_log(spark):
+    root = new_workspace(spark, "jobs-fresh")
+    landed = feeds(spark, [(1, utc(2025, 8, 25, 8), utc(2025, 8, 25, 8), payload([standing(1, 5, 1, 5)], [entry(1)]))])
+    history_rows = history(spark, [1])
+    cal = calendar_feeds(spark, [(utc(2025, 7, 1), THREE_ROUNDS)])
+    jobs.run_ingest(spark, landed, history_rows, cal, f"{root}/log", f"{root}/table", f"{root}/q")
+    assert tables.read_log(spark, f"{root}/log").count() == 2
+    assert sorted(r.gameweek for r in tables.read_gameweek_table(spark, f"{root}/table").collect()) == ["GW1", "GW2"]

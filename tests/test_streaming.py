@@ -70,6 +70,18 @@ def test_replayed_batch_lands_once(spark, inputs):
     assert multiset(tables.read_log(spark, log)) == multiset(build_snapshots(inputs.feeds))
 
 
+def test_replayed_batch_leaves_the_table_as_a_rebuild(spark, inputs):
+    calendar = inputs.calendar()
+    root = new_workspace(spark, "test-replay-table")
+    log, table, quarantine = f"{root}/log", f"{root}/table", f"{root}/quarantine"
+    writer = streams.FeedBatchWriter(spark, "t", log, quarantine, table, calendar)
+    for _ in range(2):
+        writer(inputs.feeds, 3)
+    assert multiset(tables.read_gameweek_table(spark, table)) == multiset(
+        gameweeks.gameweek_table(build_snapshots(inputs.feeds), calendar)
+    )
+
+
 def test_freshness_stream(spark, inputs):
     root = new_workspace(spark, "test-fresh")
     landing, checkpoint, fresh = f"{root}/landing", f"{root}/checkpoint", f"{root}/fresh"
