@@ -122,3 +122,18 @@ def test_ingest_creates_a_missing_log(spark):
     jobs.run_ingest(spark, landed, history_rows, cal, f"{root}/log", f"{root}/table", f"{root}/q")
     assert tables.read_log(spark, f"{root}/log").count() == 2
     assert sorted(r.gameweek for r in tables.read_gameweek_table(spark, f"{root}/table").collect()) == ["GW1", "GW2"]
+
+
+def test_refresh_without_a_table_builds_it_whole(spark, calendar):
+    from collections import Counter
+
+    from leaguelens.operators import gameweeks
+    from tests.compare import spark_rows
+
+    root = new_workspace(spark, "jobs-notable")
+    rows = [log_row(1, t, utc(2025, 8, d), points=d) for t in (1, 2) for d in (16, 23, 24, 31)]
+    log = log_rows(spark, rows)
+    tables.append_to_log(spark, log, f"{root}/log")
+    jobs.refresh_gameweeks(spark, f"{root}/log", f"{root}/table", calendar)
+    stored = Counter(spark_rows(tables.read_gameweek_table(spark, f"{root}/table")))
+    assert stored == Counter(spark_rows(gameweeks.gameweek_table(log, calendar)))
