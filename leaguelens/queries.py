@@ -29,6 +29,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = configure(spark)
         self.base_dir = base_dir
+        self._calendar: cal.Calendar | None = None
 
     def table(self, name: str) -> DataFrame:
         return tables.read_input(self.spark, self.base_dir, name)
@@ -50,7 +51,10 @@ class Inputs:
         return self.table("calendar_feeds")
 
     def calendar(self) -> cal.Calendar:
-        return cal.Calendar.latest(self.calendar_feeds).require_valid()
+        """The latest calendar version, checked once per query."""
+        if self._calendar is None:
+            self._calendar = cal.Calendar.latest(self.calendar_feeds).require_valid()
+        return self._calendar
 
     def gameweek_table(self) -> DataFrame:
         """The gameweek table a full rebuild would store, as a lazy plan."""
