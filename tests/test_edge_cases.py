@@ -207,3 +207,29 @@ def test_calendar_impact_with_an_unscheduled_round_in_the_previous_version(spark
     )
     got = {r.league_id: r.rows_moved for r in calendar_impact(log, latest, previous).collect()}
     assert got == {1: 2, 2: 0}
+
+
+def test_current_entries_take_the_earliest_landing_of_the_newest_poll(spark):
+    newest = utc(2026, 2, 10, 8)
+    rows = [
+        (1, utc(2026, 2, 9, 8), utc(2026, 2, 9, 8), payload([], [entry(1, name="Older Poll")])),
+        (1, newest, utc(2026, 2, 10, 9), payload([], [entry(1, name="First Landing")])),
+        (1, newest, utc(2026, 2, 12, 9), payload([], [entry(1, name="Late Copy")])),
+        (1, utc(2026, 2, 11, 8), utc(2026, 2, 11, 8), '{"detail": "Not found."}'),
+    ]
+    got = [(r.fetched_at, r.entry_name) for r in payloads.current_entries(feeds(spark, rows)).collect()]
+    assert got == [(newest.replace(tzinfo=None), "First Landing")]
+
+
+def test_late_feeds_include_a_capture_at_the_mark(spark):
+    from leaguelens.operators.audits import late_feeds
+
+    mark = utc(2026, 1, 31, 12)
+    log = log_rows(spark, [log_row(1, 1, mark)])
+    rows = [
+        (1, mark.replace(microsecond=700000), utc(2026, 2, 1), "{}"),  # truncates to the mark
+        (1, utc(2026, 1, 31, 12, 0, 1), utc(2026, 2, 1), "{}"),  # one second after
+        (2, utc(2026, 1, 1), utc(2026, 2, 1), "{}"),  # league without log rows
+    ]
+    got = [(r.league_id, r.fetched_at.microsecond) for r in late_feeds(feeds(spark, rows), log).collect()]
+    assert got == [(1, 700000)]
