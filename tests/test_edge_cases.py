@@ -233,3 +233,25 @@ def test_late_feeds_include_a_capture_at_the_mark(spark):
     ]
     got = [(r.league_id, r.fetched_at.microsecond) for r in late_feeds(feeds(spark, rows), log).collect()]
     assert got == [(1, 700000)]
+
+
+def test_feed_latency_counts_only_delays_over_an_hour(spark):
+    from leaguelens.operators.audits import feed_latency
+
+    fetched = utc(2026, 2, 1, 8)
+    rows = [
+        (1, fetched, utc(2026, 2, 1, 9), "{}"),  # exactly one hour
+        (1, fetched, utc(2026, 2, 1, 9, 0, 0, 1), "{}"),  # one microsecond over
+        (1, fetched, utc(2026, 2, 3, 8, 0, 5, 900000), "{}"),
+    ]
+    row = feed_latency(feeds(spark, rows)).first()
+    assert (row.feeds, row.late, row.max_delay_seconds) == (3, 2, 2 * 86400 + 5)
+
+
+def test_poll_gaps(spark):
+    from leaguelens.operators.audits import poll_gaps
+
+    days = [1, 2, 5, 9, 10]  # missing 3, 4 and 6, 7, 8
+    log = log_rows(spark, [log_row(1, 1, utc(2025, 9, d, 23, 59, 59)) for d in days] + [log_row(2, 1, utc(2025, 9, 1))])
+    got = {r.league_id: (r.missing_days, r.longest_gap) for r in poll_gaps(log).collect()}
+    assert got == {1: (5, 3), 2: (0, 0)}
