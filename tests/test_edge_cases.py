@@ -255,3 +255,36 @@ def test_poll_gaps(spark):
     log = log_rows(spark, [log_row(1, 1, utc(2025, 9, d, 23, 59, 59)) for d in days] + [log_row(2, 1, utc(2025, 9, 1))])
     got = {r.league_id: (r.missing_days, r.longest_gap) for r in poll_gaps(log).collect()}
     assert got == {1: (5, 3), 2: (0, 0)}
+
+
+def test_as_of_standings_picks_the_last_capture_and_breaks_ties(spark):
+    from datetime import datetime, timezone
+
+    from leaguelens.operators.audits import as_of_standings
+
+    instant = datetime(2026, 1, 15, 12, tzinfo=timezone.utc)
+    rows = [
+        log_row(1, 1, utc(2026, 1, 14), total=10),
+        log_row(1, 1, instant, points=3, total=20),
+        log_row(1, 1, instant, points=5, total=20),  # same total, more points: kept
+        log_row(1, 2, instant, total=7, name=None),
+        log_row(1, 2, instant, total=7, name="Named"),  # NULL names sort last
+        log_row(1, None, instant, total=99),
+        log_row(1, 1, utc(2026, 1, 15, 12, 0, 1), total=50),  # after the instant
+    ]
+    got = {r.league_entry: (r.total, r.event_total, r.entry_name) for r in as_of_standings(log_rows(spark, rows), instant).collect()}
+    assert got == {1: (20, 5, "Team 1"), 2: (7, 10, "Named")}
+
+
+def test_team_name_history_compares_names_exactly(spark):
+    from leaguelens.operators.audits import team_name_history
+
+    rows = [
+        log_row(1, 1, utc(2025, 9, 1), name="Red Lions"),
+        log_row(1, 1, utc(2025, 9, 2), name="red lions"),
+        log_row(1, 1, utc(2025, 9, 3), name="Red Lions "),
+        log_row(1, 1, utc(2025, 9, 4), name="Red Lions"),
+        log_row(1, 1, utc(2025, 9, 5), name=None),
+    ]
+    got = sorted((r.entry_name, r.rows, r.first_seen.day, r.last_seen.day) for r in team_name_history(log_rows(spark, rows)).collect())
+    assert got == [("Red Lions", 2, 1, 4), ("Red Lions ", 1, 3, 3), ("red lions", 1, 2, 2)]
