@@ -288,3 +288,23 @@ def test_team_name_history_compares_names_exactly(spark):
     ]
     got = sorted((r.entry_name, r.rows, r.first_seen.day, r.last_seen.day) for r in team_name_history(log_rows(spark, rows)).collect())
     assert got == [("Red Lions", 2, 1, 4), ("Red Lions ", 1, 3, 3), ("red lions", 1, 2, 2)]
+
+
+def test_coverage_lists_missing_rounds_and_rows_are_accounted_for(spark, calendar):
+    rows = [
+        log_row(1, 1, utc(2025, 8, 1)),  # before the season
+        log_row(1, None, utc(2025, 8, 16)),  # no team key
+        log_row(1, 1, utc(2025, 8, 16)),  # superseded within GW1
+        log_row(1, 1, utc(2025, 8, 17)),
+        log_row(1, 2, utc(2025, 8, 17)),
+        log_row(1, 1, utc(2025, 9, 2)),  # GW3; GW2 has no snapshot
+    ]
+    log = log_rows(spark, rows)
+    table = gameweeks.gameweek_table(log, calendar)
+    coverage = reports.gameweek_coverage(table, calendar.periods)
+    got = sorted((r.round, r.gameweek, r.teams, r.covered) for r in coverage.collect())
+    assert got == [(1, "GW1", 2, True), (2, "GW2", 0, False), (3, "GW3", 1, True)]
+    counts = reports.unassigned_snapshots(log, table, calendar.first_deadline).first()
+    assert (counts.rows, counts.pre_season_rows, counts.null_team_rows, counts.kept_rows, counts.superseded_rows) == (
+        6, 1, 1, 3, 1,
+    )
