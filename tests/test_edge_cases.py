@@ -308,3 +308,20 @@ def test_coverage_lists_missing_rounds_and_rows_are_accounted_for(spark, calenda
     assert (counts.rows, counts.pre_season_rows, counts.null_team_rows, counts.kept_rows, counts.superseded_rows) == (
         6, 1, 1, 3, 1,
     )
+
+
+def test_top_scorers_across_leagues_and_flag_counts(spark, calendar):
+    rows = [
+        log_row(league, team, utc(2025, 8, 16), points=points, progress=progress, best=best)
+        for league, team, points, progress, best in [
+            (2, 1, 30, "green", "best"),
+            (1, 5, 30, "red", "best"),
+            (1, 4, 12, "", ""),
+        ]
+    ] + [log_row(3, t, utc(2025, 8, 16), points=t) for t in range(1, 12)]
+    table = gameweeks.gameweek_table(log_rows(spark, rows), calendar)
+    top = reports.weekly_top_scorers(table).orderBy("position").collect()
+    assert [(r.league_id, r.league_entry) for r in top[:4]] == [(1, 5), (2, 1), (1, 4), (3, 11)]
+    assert len(top) == 10
+    flags = {r.league_id: (r.teams, r.greens, r.reds, r.bests, r.top_points) for r in reports.gameweek_flag_counts(table).collect()}
+    assert flags[1] == (2, 0, 1, 1, 30) and flags[2] == (1, 1, 0, 1, 30)
