@@ -325,3 +325,18 @@ def test_top_scorers_across_leagues_and_flag_counts(spark, calendar):
     assert len(top) == 10
     flags = {r.league_id: (r.teams, r.greens, r.reds, r.bests, r.top_points) for r in reports.gameweek_flag_counts(table).collect()}
     assert flags[1] == (2, 0, 1, 1, 30) and flags[2] == (1, 1, 0, 1, 30)
+
+
+def test_trajectory_orders_rounds_numerically_and_movement_skips_gaps(spark):
+    rounds = [(i, f"2025-08-{1 + 2 * i:02d}T10:00:00Z") for i in range(1, 13)]
+    twelve = Calendar.latest(calendar_feeds(spark, [(utc(2025, 7, 1), rounds)])).require_valid()
+    rows = [
+        log_row(1, 1, utc(2025, 8, 5, 12), rank=4),  # GW2
+        log_row(1, 1, utc(2025, 8, 19, 12), rank=2),  # GW9
+        log_row(1, 1, utc(2025, 8, 21, 12), rank=3),  # GW10
+    ]
+    table = gameweeks.gameweek_table(log_rows(spark, rows), twelve)
+    trajectory = reports.rank_trajectory(table).first()
+    assert (trajectory.rounds, trajectory.gameweeks, trajectory.ranks) == (3, ["GW2", "GW9", "GW10"], [4, 2, 3])
+    moves = sorted((r.round, r.previous_rank, r.places) for r in reports.rank_movement(table).collect())
+    assert moves == [(2, None, None), (9, 4, 2), (10, 2, -1)]
