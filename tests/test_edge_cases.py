@@ -340,3 +340,29 @@ def test_trajectory_orders_rounds_numerically_and_movement_skips_gaps(spark):
     assert (trajectory.rounds, trajectory.gameweeks, trajectory.ranks) == (3, ["GW2", "GW9", "GW10"], [4, 2, 3])
     moves = sorted((r.round, r.previous_rank, r.places) for r in reports.rank_movement(table).collect())
     assert moves == [(2, None, None), (9, 4, 2), (10, 2, -1)]
+
+
+def test_redeliveries_and_health_counts(spark):
+    from leaguelens.operators.audits import duplicate_deliveries, league_health_report
+
+    poll = utc(2026, 2, 1, 8)
+    landed = feeds(
+        spark,
+        [
+            (1, poll, utc(2026, 2, 1, 9), '{"standings": []}'),
+            (1, poll, utc(2026, 2, 3, 9), '{"standings": []}'),
+            (1, poll, utc(2026, 2, 4, 9), '{"standings": [] }'),  # same poll, different bytes
+            (1, utc(2026, 2, 2, 8), utc(2026, 2, 2, 8), "<html>502</html>"),
+            (2, poll, utc(2026, 2, 1, 9), "{}"),
+        ],
+    )
+    dup = duplicate_deliveries(landed).collect()
+    assert [(r.league_id, r.copies, r.payloads, r.first_landed.day, r.last_landed.day) for r in dup] == [(1, 3, 2, 1, 4)]
+    log = log_rows(
+        spark,
+        [log_row(1, 1, utc(2025, 9, 1)), log_row(1, 1, utc(2025, 9, 1)), log_row(1, 2, utc(2025, 9, 2), name=None)],
+    )
+    health = {r.league_id: r for r in league_health_report(log, landed, payloads.validate_payloads(landed)).collect()}
+    one, two = health[1], health[2]
+    assert (one.log_rows, one.snapshots, one.replayed_rows, one.unnamed_rows, one.feed_rows, one.bad_feeds) == (3, 2, 1, 1, 4, 1)
+    assert (two.log_rows, two.snapshots, two.first_update, two.feed_rows, two.bad_feeds) == (0, 0, None, 1, 1)
