@@ -38,6 +38,17 @@ def pieces(item: Item) -> Iterator[tuple[str, int]]:
         yield item.text[begin:end], begin
 
 
+def spans_above(piece: int, count: int) -> list[tuple[int, int]]:
+    """The runs of pieces above one in a binary tree over ``count`` pieces, small ones first, without the root."""
+    found, begin, end = [], 0, count
+    while end - begin > 1:
+        middle = (begin + end) // 2
+        begin, end = (begin, middle) if piece < middle else (middle, end)
+        if end - begin > 1:
+            found.append((begin, end))
+    return found[::-1]
+
+
 def least_edits(pattern: str, text: str) -> int:
     """Smallest edit distance between ``pattern`` and any part of ``text`` (Myers' bit vectors)."""
     where: dict[str, int] = defaultdict(int)
@@ -62,14 +73,20 @@ def least_edits(pattern: str, text: str) -> int:
 
 
 class Matcher:
-    """Finds all items of a block in one pass over a text."""
+    """Finds all items of a block in one pass over a text.
+
+    Most piece hits are chance.  They are checked in growing runs of pieces:
+    n pieces with n errors or more in either half have n or more in total, so
+    above the intact piece of a true copy some run of n pieces has fewer than
+    n errors at every level.
+    """
 
     def __init__(self, items: list[Item]) -> None:
         self.items = items
-        places: dict[str, list[tuple[int, int]]] = defaultdict(list)
+        places: dict[str, list[tuple[int, int, int]]] = defaultdict(list)
         for number, item in enumerate(items):
-            for piece, begin in pieces(item):
-                places[piece].append((number, begin))
+            for order, (piece, begin) in enumerate(pieces(item)):
+                places[piece].append((number, begin, order))
         self.pieces = ahocorasick.Automaton()
         for piece, where in places.items():
             self.pieces.add_word(piece, (len(piece), where))
@@ -80,16 +97,31 @@ class Matcher:
         text = folded(text or "")
         begins: dict[int, set[int]] = defaultdict(set)
         for end, (size, where) in self.pieces.iter(text):
-            for number, offset in where:
-                begins[number].add(end + 1 - size - offset)
+            for number, offset, order in where:
+                start = end + 1 - size - offset
+                if start not in begins[number] and self._likely(self.items[number], order, start, text):
+                    begins[number].add(start)
         found = []
         for number, starts in begins.items():
+            if not starts:
+                continue
             item = self.items[number]
             edits = min(least_edits(item.text, text[a:b]) for a, b in self._windows(sorted(starts), item))
             if edits <= item.budget:
                 found.append((item.item_id, edits))
         return sorted(found)
 
+    @staticmethod
+    def _likely(item: Item, piece: int, start: int, text: str) -> bool:
+        """Whether every run of pieces above an exact hit lies near it with few enough edits."""
+        count, size = item.budget + 1, len(item.text)
+        for first, last in spans_above(piece, count):
+            errors, begin, end = last - first - 1, first * size // count, last * size // count
+            near = text[max(0, start + begin - errors) : max(0, start + end + errors)]
+            if least_edits(item.text[begin:end], near) > errors:
+                return False
+        return True
+
     @staticmethod
     def _windows(starts: list[int], item: Item) -> Iterator[tuple[int, int]]:
         """The stretches where an item can lie; those that overlap are read as one."""
