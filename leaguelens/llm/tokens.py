@@ -29,6 +29,12 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; sorting beats the hash table of ``np.unique`` here many times over."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 def text_chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of rows of about ``size`` bytes: first row, UTF-8 bytes, row bounds.
 
@@ -87,7 +93,7 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray
         for k, (end, count) in enumerate(zip(ends.tolist(), counts.tolist(), strict=True)):
             begin = end - count
             if count >= width:
-                yield row + k, np.unique(shingles[begin : end - width + 1])
+                yield row + k, distinct(shingles[begin : end - width + 1])
             else:
                 whole = (words[begin:end] * _IN_SHINGLE[:count]).sum(dtype=np.uint64) + np.uint64(count) * _IN_SHINGLE[-1]
                 yield row + k, mixed(np.array([whole] if count else [], np.uint64))

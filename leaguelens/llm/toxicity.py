@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leaguelens.llm.labelled import held_out, labelled_texts
 from leaguelens.llm.storage import prepare
-from leaguelens.llm.tokens import SPACE, mixed, text_chunks
+from leaguelens.llm.tokens import SPACE, distinct, mixed, text_chunks
 
 SIZES = (4, 5, 6)
 BUCKETS = 1 << 20
@@ -43,10 +43,10 @@ def present(column: pa.Array, feature: np.ndarray, count: int) -> tuple[np.ndarr
                 continue
             found = feature[(mixed(grams) >> np.uint64(44)).astype(np.int64)]
             at = np.flatnonzero((found >= 0) & (owner[: len(grams)] == owner[size - 1 :]))
-            both = np.unique(owner[at] * count + found[at])
+            both = distinct(owner[at] * count + found[at])
             rows.append(first + both // count)
             features.append(both % count)
-    both = np.unique(np.concatenate(rows) * count + np.concatenate(features))
+    both = distinct(np.concatenate(rows) * count + np.concatenate(features))
     return both // count, both % count
 
 
