@@ -25,6 +25,7 @@ DROPPED_MARKS = re.compile(
     r"nav\w*|menu|breadcrumbs?|header|masthead|footer|sidebar|widget|related|share|social|comments?|replies|"
     r"complementary|contentinfo|search)(?:$|[\s_-])", re.I,
 )
+UNFINISHED_TAG = re.compile(r"</?[a-zA-Z!]")
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span "
@@ -114,6 +115,8 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
         return ""
     parser = _Lines()
     parser.feed(html)
+    if UNFINISHED_TAG.match(parser.rawdata):  # the page was cut within a tag
+        parser.rawdata = ""
     parser.close()
     parser.flush()
     lines = parser.lines
