@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaguelens import schemas
+from leaguelens.functions import utc_day
 from leaguelens.sources.calendar import Calendar
 
 _MICROS_PER_SECOND = 1_000_000
@@ -66,7 +67,7 @@ def poll_gaps(log: DataFrame) -> DataFrame:
     The log is first reduced to distinct (league, day) pairs; the gap
     window then runs over at most one row per calendar day of a league.
     """
-    days = log.select("league_id", F.to_date("update").alias("day")).distinct()
+    days = log.select("league_id", utc_day(F.col("update")).alias("day")).distinct()
     previous = F.lag("day").over(Window.partitionBy("league_id").orderBy("day"))
     gaps = days.withColumn("_gap", F.date_diff(F.col("day"), previous) - 1)
     return gaps.groupBy("league_id").agg(
@@ -110,10 +111,24 @@ def team_name_history(log: DataFrame) -> DataFrame:
     )
 
 
+def manager_changes(log: DataFrame) -> DataFrame:
+    """Each change of a team's manager name, with the first capture that carries the new one.
+
+    Names are compared exactly.  Rows without a team key or a name neither
+    make nor interrupt a change; of several names in one capture the greatest
+    counts.
+    """
+    named = log.where(F.col("league_entry").isNotNull() & F.col("player_name").isNotNull())
+    captures = named.groupBy("league_id", "league_entry", "update").agg(F.max("player_name").alias("new_name"))
+    before = F.lag("new_name").over(Window.partitionBy("league_id", "league_entry").orderBy("update"))
+    changed = captures.withColumn("old_name", before).where("old_name <> new_name")
+    return changed.select("league_id", "league_entry", F.col("update").alias("changed_at"), "old_name", "new_name")
+
+
 def approx_teams_per_day(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct teams captured per UTC day (HyperLogLog++, mergeable per task)."""
     team = F.when(F.col("league_entry").isNotNull(), F.xxhash64("league_id", "league_entry"))
-    return log.groupBy(F.to_date("update").alias("day")).agg(
+    return log.groupBy(utc_day(F.col("update")).alias("day")).agg(
         F.approx_count_distinct(team, rsd).alias("teams")
     )
 

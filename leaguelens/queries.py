@@ -1,7 +1,8 @@
 """Named queries: each takes a session and the folder holding the input tables.
 
 Inputs are ``<base_dir>/<table>.parquet`` for ``standings_log``,
-``league_feeds``, ``history_standings`` and ``calendar_feeds``.  Queries that
+``league_feeds``, ``history_standings`` and ``calendar_feeds``, and for
+``spring_log``, the log of the season's last part, where a query covers it.  Queries that
 must store something (the gameweek table, quarantined payloads) write below
 the session's shared checkpoint folder, in a fresh folder per call, and
 return what they stored as read back from there.
@@ -171,6 +172,12 @@ def team_name_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.team_name_history(Inputs(spark, base_dir).log)
 
 
+def manager_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changes of manager over the whole season: both parts of the log."""
+    inputs = Inputs(spark, base_dir)
+    return audits.manager_changes(inputs.log.unionByName(inputs.table("spring_log")))
+
+
 def approx_teams_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.approx_teams_per_day(Inputs(spark, base_dir).log)
 

@@ -80,6 +80,7 @@ QUERIES = (
     "history_present",
     "poll_gaps",
     "team_name_history",
+    "manager_changes",
     "snapshot_replays",
     "feed_latency",
     "duplicate_deliveries",
