@@ -10,6 +10,7 @@ from leaguelens.functions.expressions import (
     period_end,
     progress_symbol,
     rank_progress,
+    utc_day,
 )
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "period_end",
     "progress_symbol",
     "rank_progress",
+    "utc_day",
 ]

@@ -44,9 +44,19 @@ def gameweek_number(label: Column) -> Column:
     return F.substring(label, 3, 1 << 20).try_cast("int")
 
 
+# Date, time and 'Z' or an offset; anything less does not name an instant.
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})$"
+
+
 def parse_instant(text: Column) -> Column:
-    """ISO-8601 text to an instant, honouring 'Z' and numeric offsets; NULL if unparseable."""
-    return F.try_to_timestamp(text)
+    """ISO-8601 text with 'Z' or a numeric offset to an instant; NULL for anything else."""
+    with_seconds = F.regexp_replace(text, r"T(\d{2}:\d{2})(Z|[+-])", "T$1:00$2")
+    return F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(with_seconds))
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
 # Text form of an instant, such as 2025-08-22T00:00:00+00:00.

@@ -33,15 +33,13 @@ def gameweek_lookup(log: DataFrame, calendar: Calendar) -> DataFrame:
 def assign_gameweeks(log: DataFrame, calendar: Calendar) -> DataFrame:
     """Every log row with ``gameweek``: its period label if it is its team's newest
     capture in that period (ties all keep it), else ''."""
-    labelled = gameweek_lookup(log, calendar)
-    newest = (
-        labelled.where(F.col("gw").isNotNull() & F.col("league_entry").isNotNull())
-        .groupBy("league_id", "league_entry", "gw")
-        .agg(F.max("update").alias("_newest"))
-    )
-    joined = labelled.join(newest, ["league_id", "league_entry", "gw"], "left")
-    gameweek = F.when(F.col("update") == F.col("_newest"), F.col("gw")).otherwise(F.lit(""))
-    return joined.select(*schemas.SNAPSHOT_COLUMNS, gameweek.alias("gameweek"))
+    counts = F.col("gw").isNotNull() & F.col("league_entry").isNotNull()
+    # Rows without a team or a period need no comparison; the last key spreads them.
+    spread = F.when(~counts, F.xxhash64("league_id", "update", "total"))
+    newest = F.max("update").over(Window.partitionBy("league_id", "league_entry", "gw", spread))
+    marked = gameweek_lookup(log, calendar).withColumn("_newest", newest)
+    gameweek = F.when(counts & (F.col("update") == F.col("_newest")), F.col("gw")).otherwise(F.lit(""))
+    return marked.select(*schemas.SNAPSHOT_COLUMNS, gameweek.alias("gameweek"))
 
 
 def newest_per_team_period(labelled: DataFrame) -> DataFrame:

@@ -1,12 +1,11 @@
 """Batch jobs over the stored snapshot log and gameweek table.
 
 Correctness is defined by the full rebuild; the incremental refresh must
-produce the same table.  It finds the (league, gameweek) pairs that new rows
-touch, recomputes exactly those pairs from the log, keeps the stored rows of
-every other league in the same gameweeks, and replaces only those gameweek
-partitions.  Gameweeks that no new row touches are not rewritten at all.
-Parquet has no atomic multi-partition commit: a refresh interrupted during
-its commit is repaired by a rebuild, which always defines the table.
+produce the same table.  It finds the gameweeks that new rows touch, computes
+them again for all leagues from the log's date folders they cover, and
+replaces only those partitions.  Parquet has no atomic commit of several
+partitions, but an interrupted one leaves partitions missing, and every
+refresh also computes those: nothing is read from what is being replaced.
 """
 
 from __future__ import annotations
@@ -25,7 +24,6 @@ from leaguelens.operators.numbering import largest_group
 from leaguelens.operators.reports import (
     STANDINGS_HEADERS,
     SUMMARY_HEADERS,
-    high_water_mark,
     history_present,
     last_standings,
     last_update,
@@ -34,7 +32,6 @@ from leaguelens.operators.reports import (
     with_headers,
 )
 from leaguelens.operators.snapshots import backfill_history, snapshots_from_parsed
-from leaguelens.session import new_workspace, remove_own_folder
 from leaguelens.sources.calendar import Calendar
 from leaguelens.sources.payloads import parse_feeds, rejected_payloads
 from leaguelens.sources.tables import (
@@ -43,12 +40,14 @@ from leaguelens.sources.tables import (
     new_ingest_id,
     overwrite_gameweek_table,
     overwrite_gameweeks,
+    days_within,
+    log_days,
     put_log_batch,
-    log_range,
     quarantine_rows,
     read_gameweek_table,
-    read_gameweeks,
     read_log,
+    read_log_days,
+    stored_gameweeks,
 )
 
 # Leagues without any log row up to this instant get their history back-filled.
@@ -71,9 +70,6 @@ def rebuild_gameweeks(log: DataFrame, calendar: Calendar, table_path: str) -> No
 # --------------------------------------------------------------------- refresh
 
 
-TOUCHED = "league_id BIGINT, gameweek STRING"
-
-
 @dataclass
 class RefreshResult:
     touched_gameweeks: list[str]
@@ -96,40 +92,25 @@ def refresh_gameweeks(
     """
     calendar.require_valid()
     if new_rows is None:
-        log = read_log(spark, log_path)
-        marks = high_water_mark(log, read_gameweek_table(spark, table_path))
-        new_rows = log.join(marks, "league_id", "inner").where(F.col("update") > F.col("mark"))
-    # The touched (league, gameweek) pairs are few and used three times.  They
-    # are written once to a scratch table in the shared folder, so finding
-    # them (a scan of the new rows) happens once and later joins see a
-    # small, file-backed input that adaptive execution can size freely.
-    scratch = new_workspace(spark, "touched")
-    (
-        label_periods(new_rows.select(*schemas.SNAPSHOT_COLUMNS), calendar)
+        marks = read_gameweek_table(spark, table_path).groupBy("league_id").agg(F.max("update").alias("mark"))
+        log = read_log(spark, log_path).join(marks, "league_id", "left")
+        new_rows = log.where(F.col("mark").isNull() | (F.col("update") > F.col("mark")))
+    # At most one label per calendar round comes back to the driver.
+    touched = sorted(
+        r.gameweek
+        for r in label_periods(new_rows.select(*schemas.SNAPSHOT_COLUMNS), calendar)
         .where(F.col("gameweek").isNotNull() & F.col("league_entry").isNotNull())
-        .select("league_id", "gameweek")
+        .select("gameweek")
         .distinct()
-        .write.parquet(scratch)
+        .collect()
     )
-    touched = spark.read.schema(TOUCHED).parquet(scratch)
-    try:
-        # At most one label per calendar round comes back to the driver; it
-        # bounds the log scan by time and names the partitions to replace.
-        labels = sorted(r["gameweek"] for r in touched.select("gameweek").distinct().collect())
-        if not labels:
-            return RefreshResult([])
-        start, stop = calendar.span_of(labels)
-        relevant = log_range(spark, log_path, start, stop)
-        recomputed = newest_per_team_period(
-            label_periods(relevant, calendar).join(touched, ["league_id", "gameweek"], "left_semi")
-        )
-        kept = read_gameweeks(spark, table_path, labels).join(touched, ["league_id", "gameweek"], "left_anti")
-        # Dynamic overwrite stages the new files and swaps only these partitions
-        # at commit, after every task has finished reading the rows it keeps.
-        overwrite_gameweeks(recomputed.unionByName(kept), table_path)
-        return RefreshResult(labels)
-    finally:
-        remove_own_folder(spark, scratch)
+    stored = stored_gameweeks(spark, table_path)
+    labels = set(touched) | {r["gameweek"] for r in calendar.rounds if r["gameweek"] not in stored}
+    days = days_within(log_days(spark, log_path), calendar.spans_of(list(labels)))
+    if days:
+        rows = label_periods(read_log_days(spark, log_path, days), calendar)
+        overwrite_gameweeks(newest_per_team_period(rows.where(F.col("gameweek").isin(*labels))), table_path)
+    return RefreshResult(touched)
 
 
 # ---------------------------------------------------------------------- ingest
@@ -145,7 +126,10 @@ class ParsedDelivery:
     """One delivery of landed payloads, parsed once and kept for every write that needs it."""
 
     def __init__(self, feeds: DataFrame):
-        self.parsed = parse_feeds(feeds).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = parse_feeds(feeds)
+        # Only rejected payloads are stored as text again; the others' text would fill the cache.
+        text = F.when(F.col("reason").isNotNull(), F.col("payload"))
+        self.parsed = parsed.withColumn("payload", text).persist(StorageLevel.MEMORY_AND_DISK)
         self.snapshots = snapshots_from_parsed(self.parsed)
         self.rejected = rejected_payloads(self.parsed)
 

@@ -26,25 +26,21 @@ ENTRY = T.StructType(
     ]
 )
 
-CORRUPT_COLUMN = "_corrupt_record"
-
 # Only the two arrays are declared; every other payload field is skipped by
-# the parser.  The corrupt-record column receives the raw text of documents
-# that do not parse.
+# the parser.
 LEAGUE_PAYLOAD = T.StructType(
     [
         T.StructField("standings", T.ArrayType(STANDING)),
         T.StructField("league_entries", T.ArrayType(ENTRY)),
-        T.StructField(CORRUPT_COLUMN, T.StringType()),
     ]
 )
 
-# Parsed only for documents the typed schema rejects: tells a document that
-# is not JSON at all from a JSON object whose arrays have the wrong shape.
+# The same arrays with elements as JSON text, for documents in which an
+# element of another kind keeps an array from being read as declared.
 LOOSE_PAYLOAD = T.StructType(
     [
-        T.StructField("standings", T.StringType()),
-        T.StructField(CORRUPT_COLUMN, T.StringType()),
+        T.StructField("standings", T.ArrayType(T.StringType())),
+        T.StructField("league_entries", T.ArrayType(T.StringType())),
     ]
 )
 

@@ -11,21 +11,20 @@ calendar, and no row of the log is shuffled when that table is broadcast.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leaguelens import schemas
-from leaguelens.functions import gameweek_label, parse_instant, period_end
+from leaguelens.functions import gameweek_label, parse_instant, period_end, utc_day
 
 # The bucket table holds about one row per calendar day of the season plus
 # one per round.  It is broadcast only while it stays below this many rows.
 MAX_BROADCAST_BUCKETS = 200_000
 
-# A season calendar lists a few dozen rounds; a document with more is refused.
-MAX_ROUNDS = 10_000
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 PERIODS = T.StructType(
     [
@@ -161,7 +160,12 @@ def calendar_changes(calendar_feeds: DataFrame) -> DataFrame:
     pairs = newer.join(older, ["version", "id"], "full_outer")
     stamps = versions.select("version", "fetched_at")
     changed = pairs.join(stamps, "version", "inner").where(
-        (F.col("version") > 1) & ~F.col("old_deadline").eqNullSafe(F.col("new_deadline"))
+        (F.col("version") > 1)
+        & (
+            F.col("_new").isNull()
+            | F.col("_old").isNull()
+            | ~F.col("old_deadline").eqNullSafe(F.col("new_deadline"))
+        )
     )
     return changed.select(
         "fetched_at", F.col("id").cast("int").alias("id"), "old_deadline", "new_deadline"
@@ -191,16 +195,19 @@ class Calendar:
     def of(cls, version: DataFrame) -> "Calendar":
         """Read and check one version.
 
-        A calendar is one document with one row per round, so its rounds are
-        brought to the driver once (refused beyond ``MAX_ROUNDS``) and kept
-        as a local relation: later plans neither re-read nor re-parse the
-        document, and the period table they broadcast is built from it.
+        A calendar is one document in one row, so its rounds are brought to
+        the driver once and kept as a local relation: later plans neither
+        re-read nor re-parse the document, and the period table they broadcast
+        is built from it.  Times travel as microseconds since the epoch, since
+        a local time without zone is ambiguous in the hour when clocks go back.
         """
-        rounds = periods(version).withColumn("_day", F.to_date("deadline_time"))
-        head = rounds.limit(MAX_ROUNDS + 1).collect()
-        if len(head) > MAX_ROUNDS:
-            raise InvalidCalendar(f"calendar has more than {MAX_ROUNDS} rounds")
-        local = version.sparkSession.createDataFrame([tuple(r[:-1]) for r in head], PERIODS)
+        times = ("deadline_time", "next_deadline_time", "end_time")
+        rows = periods(version).withColumns({c: F.unix_micros(c) for c in times}).collect()
+        head = [
+            r.asDict() | {c: r[c] if r[c] is None else EPOCH + timedelta(microseconds=r[c]) for c in times}
+            for r in rows
+        ]
+        local = version.sparkSession.createDataFrame([tuple(r[c] for c in PERIODS.names) for r in head], PERIODS)
         parsed = [r for r in head if r["deadline_time"] is not None]
         disorder = sum(
             1
@@ -209,12 +216,12 @@ class Calendar:
             and r["next_deadline_time"] is not None
             and r["next_deadline_time"] <= r["deadline_time"]
         )
-        first_day = min((r["_day"] for r in parsed), default=None)
-        last_day = max((r["_day"] for r in parsed), default=None)
+        first_day = min((r["deadline_time"].date() for r in parsed), default=None)
+        last_day = max((r["deadline_time"].date() for r in parsed), default=None)
         span = (last_day - first_day).days + 1 if parsed else 0
         return cls(
             periods=local,
-            rounds=[r.asDict() for r in head],
+            rounds=head,
             events=len(head),
             missing=len(head) - len(parsed),
             disorder=disorder,
@@ -241,15 +248,13 @@ class Calendar:
             )
         return self
 
-    def span_of(self, labels: list[str]):
-        """[start, stop) covering the periods with these labels; stop is None when open-ended."""
-        chosen = [r for r in self.rounds if r["gameweek"] in set(labels) and r["deadline_time"] is not None]
-        if not chosen:
-            return None, None
-        start = min(r["deadline_time"] for r in chosen)
-        stops = [r["next_deadline_time"] for r in chosen]
-        stop = None if any(x is None for x in stops) else max(stops)
-        return start, stop
+    def spans_of(self, labels: list[str]) -> list[tuple[datetime, datetime | None]]:
+        """[start, stop) of each period with one of these labels; stop is None when open-ended."""
+        return [
+            (r["deadline_time"], r["next_deadline_time"])
+            for r in self.rounds
+            if r["gameweek"] in set(labels) and r["deadline_time"] is not None
+        ]
 
     def buckets(self) -> DataFrame:
         """(day, period) pairs: every UTC day a period touches, for the equi-join."""
@@ -263,11 +268,10 @@ class Calendar:
             F.col("deadline_time").isNotNull()
             & (F.col("next_deadline_time").isNull() | (F.col("next_deadline_time") > F.col("deadline_time")))
         )
-        end_day = F.coalesce(F.to_date("next_deadline_time"), last_day)
+        end_day = F.coalesce(utc_day(F.col("next_deadline_time")), last_day)
+        first_day = utc_day(F.col("deadline_time"))
         return usable.select(
-            F.explode(F.sequence(F.to_date("deadline_time"), F.greatest(end_day, F.to_date("deadline_time")))).alias(
-                "_day"
-            ),
+            F.explode(F.sequence(first_day, F.greatest(end_day, first_day))).alias("_day"),
             F.col("pos").alias("_pos"),
             F.col("id").alias("_period_id"),
             F.col("gameweek").alias("_label"),
@@ -276,7 +280,7 @@ class Calendar:
         )
 
     def _bucket_of(self, ts: Column) -> Column:
-        return F.least(F.greatest(F.to_date(ts), F.lit(self.first_day)), F.lit(self.last_day))
+        return F.least(F.greatest(utc_day(ts), F.lit(self.first_day)), F.lit(self.last_day))
 
     def match(self, df: DataFrame, ts_col: str = "update") -> DataFrame:
         """Left join of ``df`` to the periods containing ``ts_col``.

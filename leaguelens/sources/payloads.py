@@ -1,26 +1,39 @@
 """League payload documents: validation, standings, entries.
 
-A payload is parsed once with the declared document schema; only documents
-that this typed parse rejects are parsed a second time with a loose schema,
-to tell text that is not a JSON object ('malformed') from an object without
-a usable standings array ('no_standings').  All of it is per-row work:
-nothing here shuffles.
+A payload is parsed once with the declared document schema.  Text is read as
+the content of a JSON array, which must then have exactly one element, an
+object; this refuses trailing text and several documents in a row.  Only where
+an array is missing from the result is the document parsed again, element by
+element, to tell a missing array from one with an odd element.  All of it is
+per-row work: nothing here shuffles.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leaguelens import schemas
 from leaguelens.functions import full_name
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 MALFORMED = "malformed"
 NO_STANDINGS = "no_standings"
 
 
+def _documents(schema: T.StructType) -> Column:
+    """The payload read as the content of a JSON array of objects; NULL if it is anything else."""
+    text = F.concat(F.lit("["), F.col("payload"), F.lit("]"))
+    return F.from_json(text, T.ArrayType(schema), _PARSE_OPTIONS)
+
+
+def _elements(texts: Column, schema: T.StructType) -> Column:
+    """Array elements from JSON text; one that is no object has NULL in every field."""
+    return F.transform(texts, lambda text: F.from_json(F.coalesce(text, F.lit("{}")), schema, _PARSE_OPTIONS))
+
+
 def parse_feeds(feeds: DataFrame) -> DataFrame:
     """Add ``doc`` (the typed document, NULL unless it is a JSON object) and ``reason``.
 
@@ -29,17 +42,15 @@ def parse_feeds(feeds: DataFrame) -> DataFrame:
     keeps later filters on them from being pushed below the parse (a pushed
     filter would inline and repeat the JSON parse once per reference).
     """
-    typed = F.from_json(F.col("payload"), schemas.LEAGUE_PAYLOAD, _PARSE_OPTIONS)
-    parsed = feeds.withColumn("_typed", typed)
-    typed_ok = F.col("_typed").isNotNull() & F.col(f"_typed.{schemas.CORRUPT_COLUMN}").isNull()
-    loose = F.from_json(F.col("payload"), schemas.LOOSE_PAYLOAD, _PARSE_OPTIONS)
-    parsed = parsed.withColumn("_typed_ok", typed_ok).withColumn("_loose", F.when(~typed_ok, loose))
-    loose_ok = F.col("_loose").isNotNull() & F.col(f"_loose.{schemas.CORRUPT_COLUMN}").isNull()
-    parsed = parsed.withColumn("_is_object", F.col("_typed_ok") | F.coalesce(loose_ok, F.lit(False)))
-    doc = F.when(F.col("_is_object"), F.col("_typed"))
-    reason = F.when(~F.col("_is_object"), F.lit(MALFORMED)).when(
-        F.col("_typed.standings").isNull(), F.lit(NO_STANDINGS)
-    )
+    documents = F.struct(_documents(schemas.LEAGUE_PAYLOAD).alias("_documents"))
+    parsed = feeds.select(*feeds.columns, F.inline(F.array(documents)))
+    typed = F.when(F.size("_documents") == 1, F.col("_documents")[0])
+    partial = typed.isNotNull() & (typed["standings"].isNull() | typed["league_entries"].isNull())
+    parsed = parsed.withColumn("_loose", F.when(partial, _documents(schemas.LOOSE_PAYLOAD)[0]))
+    standings = F.coalesce(typed["standings"], _elements(F.col("_loose.standings"), schemas.STANDING))
+    entries = F.coalesce(typed["league_entries"], _elements(F.col("_loose.league_entries"), schemas.ENTRY))
+    doc = F.when(typed.isNotNull(), F.struct(standings.alias("standings"), entries.alias("league_entries")))
+    reason = F.when(typed.isNull(), F.lit(MALFORMED)).when(standings.isNull(), F.lit(NO_STANDINGS))
     return parsed.select(
         *feeds.columns, F.inline(F.array(F.struct(doc.alias("doc"), reason.alias("reason"))))
     )

@@ -7,12 +7,13 @@ or partition-less folder still reads back with the right columns.
 from __future__ import annotations
 
 import uuid
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguelens import schemas
+from leaguelens.functions import utc_day
 from leaguelens.session import path_exists
 
 INPUT_SCHEMAS = {
@@ -20,6 +21,7 @@ INPUT_SCHEMAS = {
     "calendar_feeds": schemas.CALENDAR_FEEDS,
     "history_standings": schemas.HISTORY,
     "standings_log": schemas.SNAPSHOT,
+    "spring_log": schemas.SNAPSHOT,
 }
 
 
@@ -78,49 +80,38 @@ def log_files(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.schema(schemas.LOG_STORAGE).parquet(log_path)
 
 
-def rows_between(files: DataFrame, start, stop) -> DataFrame:
-    """Log rows captured in [start, stop) (``stop`` None: no upper bound).
+def _partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of a table's first partition column, from one listing of its top level."""
+    if not path_exists(spark, path):
+        return []
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in files.listStatus(root) if s.isDirectory()]
+    return [n.split("=", 1)[1] for n in names if n.startswith(f"{column}=")]
 
-    The same bounds on the UTC capture date prune whole partitions.
-    """
-    cond = (F.col("update_date") >= F.to_date(F.lit(start))) & (F.col("update") >= F.lit(start))
-    if stop is not None:
-        cond = cond & (F.col("update_date") <= F.to_date(F.lit(stop))) & (F.col("update") < F.lit(stop))
-    return files.where(cond).select(*schemas.SNAPSHOT_COLUMNS)
+
+def log_days(spark: SparkSession, log_path: str) -> list[date]:
+    """The UTC days on which the log holds captures."""
+    return [date.fromisoformat(d) for d in _partition_values(spark, log_path, "update_date")]
+
+
+def days_within(days: list[date], spans: list[tuple[datetime, datetime | None]]) -> list[date]:
+    """Those days that any of the spans [start, stop) touches; stop None leaves a span open."""
+    bounds = [(_utc_day(start), _utc_day(stop) if stop is not None else date.max) for start, stop in spans]
+    return [d for d in days if any(first <= d <= last for first, last in bounds)]
 
 
 def _utc_day(instant: datetime) -> date:
     return instant.astimezone(timezone.utc).date()
 
 
-def log_range(spark: SparkSession, log_path: str, start, stop) -> DataFrame:
-    """Log rows captured in [start, stop), opening only the date folders in range.
-
-    One shallow listing of the log's top level finds the date folders; the
-    folders outside the range are never listed, which keeps an incremental
-    job's cost independent of how much history the log holds.
-    """
-    # Folder dates are UTC days; a day of margin on each side absorbs any
-    # local-time rendering of the bounds, and the exact time filter follows.
-    if not path_exists(spark, log_path):
-        return spark.createDataFrame([], schemas.SNAPSHOT)
-    first = _utc_day(start) - timedelta(days=1) if start is not None else None
-    last = _utc_day(stop) + timedelta(days=1) if stop is not None else None
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(log_path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    folders = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith("update_date=")):
-            continue
-        day = date.fromisoformat(name.split("=", 1)[1])
-        if (first is None or day >= first) and (last is None or day <= last):
-            folders.append(status.getPath().toString())
-    if not folders:
+def read_log_days(spark: SparkSession, log_path: str, days: list[date]) -> DataFrame:
+    """Log rows captured on the given UTC days; no other date folder is listed or opened."""
+    if not days:
         return spark.createDataFrame([], schemas.SNAPSHOT)
+    folders = [f"{log_path}/update_date={d.isoformat()}" for d in days]
     files = spark.read.schema(schemas.LOG_STORAGE).option("basePath", log_path).parquet(*folders)
-    return rows_between(files, start, stop)
+    return files.select(*schemas.SNAPSHOT_COLUMNS)
 
 
 def _log_rows(snapshots: DataFrame, ingest_id: str) -> DataFrame:
@@ -130,7 +121,7 @@ def _log_rows(snapshots: DataFrame, ingest_id: str) -> DataFrame:
     return snapshots.select(
         *[F.col(c) for c in schemas.SNAPSHOT_COLUMNS],
         F.lit(ingest_id).alias("ingest"),
-        F.to_date("update").alias("update_date"),
+        utc_day(F.col("update")).alias("update_date"),
     ).hint("rebalance", "update_date")
 
 
@@ -179,18 +170,9 @@ def read_gameweek_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(schemas.GAMEWEEK).parquet(table_path).select(*schemas.GAMEWEEK_COLUMNS)
 
 
-def read_gameweeks(spark: SparkSession, table_path: str, labels: list[str]) -> DataFrame:
-    """The stored rows of the named gameweeks, opening only their partition folders."""
-    folders = [f"{table_path}/gameweek={g}" for g in labels]
-    present = [f for f in folders if path_exists(spark, f)]
-    if not present:
-        return spark.createDataFrame([], schemas.GAMEWEEK)
-    return (
-        spark.read.schema(schemas.GAMEWEEK)
-        .option("basePath", table_path)
-        .parquet(*present)
-        .select(*schemas.GAMEWEEK_COLUMNS)
-    )
+def stored_gameweeks(spark: SparkSession, table_path: str) -> set[str]:
+    """Labels of the gameweeks that the stored table has a partition for."""
+    return set(_partition_values(spark, table_path, "gameweek"))
 
 
 def overwrite_gameweek_table(table: DataFrame, table_path: str) -> None:

@@ -53,7 +53,9 @@ class FeedBatchWriter:
     calendar: Calendar | None = None
 
     def ingest_id(self, batch_id: int) -> str:
-        return f"{self.name}-batch-{batch_id:010d}"
+        """Partition of one batch: unique to the stream's checkpoint, and the same when a batch is replayed."""
+        query = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "manual"
+        return f"{self.name}-{query}-batch-{batch_id:010d}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         ingest_id = self.ingest_id(batch_id)

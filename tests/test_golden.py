@@ -1,4 +1,4 @@
-"""Two hand-checked snapshots of an 11-team league, through the whole batch path."""
+"""Two hand-checked snapshots of a six-team league, through the whole batch path."""
 
 from __future__ import annotations
 
@@ -10,19 +10,14 @@ from leaguelens.operators.snapshots import build_snapshots
 from leaguelens.sources.calendar import Calendar
 from tests.builders import THREE_ROUNDS, calendar_feeds, entry, feeds, payload, standing, utc
 
-# team: (points in round 1, rank 1, points in round 2, rank 2)
+# An invented league.  team: (points in round 1, rank 1, points in round 2, rank 2)
 SEASON = {
-    7: (49, 3, 66, 1),
-    9: (76, 1, 38, 2),
-    3: (39, 7, 70, 3),
-    5: (51, 2, 43, 4),
-    10: (40, 6, 53, 5),
-    2: (48, 4, 29, 6),
-    8: (33, 9, 36, 7),
-    6: (38, 8, 27, 8),
-    11: (43, 5, 15, 9),
-    1: (29, 10, 28, 10),
-    4: (27, 11, 19, 11),
+    101: (60, 1, 20, 4),
+    102: (55, 2, 35, 2),
+    103: (50, 3, 45, 1),
+    104: (45, 4, 30, 5),
+    105: (40, 5, 45, 3),
+    106: (30, 6, 10, 6),
 }
 
 
@@ -47,18 +42,18 @@ def golden(spark):
 def test_snapshots_are_enriched(golden):
     log, _ = golden
     rows = {(r.update.day, r.league_entry): r for r in log.collect()}
-    assert len(rows) == 22
-    assert rows[(30, 7)].progress == "green" and rows[(30, 9)].progress == "red"
-    assert rows[(30, 6)].progress == "" and rows[(22, 7)].progress == ""
-    assert sorted((d, t) for (d, t), r in rows.items() if r.best_gw == "best") == [(22, 9), (30, 3)]
-    assert rows[(22, 4)].player_name == "First4 Last4" and rows[(22, 4)].entry_name == "Team 4"
-    assert rows[(22, 4)].update.microsecond == 0
+    assert len(rows) == 12
+    assert rows[(30, 103)].progress == "green" and rows[(30, 101)].progress == "red"
+    assert rows[(30, 102)].progress == "" and rows[(22, 103)].progress == ""
+    assert sorted((d, t) for (d, t), r in rows.items() if r.best_gw == "best") == [(22, 101), (30, 103), (30, 105)]
+    assert rows[(22, 104)].player_name == "First104 Last104" and rows[(22, 104)].entry_name == "Team 104"
+    assert rows[(22, 104)].update.microsecond == 0
 
 
 def test_gameweek_table(golden):
     _, table = golden
     labels = {(r.league_entry, r.gameweek) for r in table.collect()}
-    assert len(labels) == 22
+    assert len(labels) == 12
     assert {g for _, g in labels} == {"GW1", "GW2"}
 
 
@@ -69,17 +64,12 @@ def test_team_summary(golden):
         for r in reports.team_summary(table).orderBy("position").collect()
     ]
     assert got == [
-        (1, 3, 1, 0, 2, 1),
-        (2, 7, 1, 0, 2, 0),
-        (3, 8, 1, 0, 2, 0),
-        (4, 10, 1, 0, 2, 0),
-        (5, 1, 0, 0, 0, 0),
-        (6, 4, 0, 0, 0, 0),
-        (7, 6, 0, 0, 0, 0),
-        (8, 9, 0, 1, -1, 1),
-        (9, 2, 0, 1, -1, 0),
-        (10, 5, 0, 1, -1, 0),
-        (11, 11, 0, 1, -1, 0),
+        (1, 103, 1, 0, 2, 1),
+        (2, 105, 1, 0, 2, 1),
+        (3, 102, 0, 0, 0, 0),
+        (4, 106, 0, 0, 0, 0),
+        (5, 101, 0, 1, -1, 1),
+        (6, 104, 0, 1, -1, 0),
     ]
 
 
@@ -87,15 +77,15 @@ def test_last_standings(golden):
     _, table = golden
     rows = reports.last_standings(table).orderBy("position").collect()
     assert {r.gameweek for r in rows} == {"GW2"}
-    assert [r.league_entry for r in rows] == [7, 9, 3, 5, 10, 2, 8, 6, 11, 1, 4]
-    assert rows[0].progress_symbol == "🟢⬆️" and rows[1].progress_symbol == "🔴⬇️"
-    assert rows[7].progress_symbol == "➖"
+    assert [r.league_entry for r in rows] == [103, 102, 105, 101, 104, 106]
+    assert rows[0].progress_symbol == "🟢⬆️" and rows[3].progress_symbol == "🔴⬇️"
+    assert rows[1].progress_symbol == "➖"
 
 
 def test_standings_history(golden):
     _, table = golden
     rows = reports.standings_history(table).orderBy("show_order").collect()
-    assert [r.position for r in rows] == list(range(12, 23)) + list(range(1, 12))
+    assert [r.position for r in rows] == list(range(7, 13)) + list(range(1, 7))
     assert rows[0].gameweek == "GW2" and rows[0].rank == 1
 
 

@@ -5,12 +5,20 @@ from __future__ import annotations
 import pytest
 
 from leaguelens import queries
+from leaguelens.operators.snapshots import build_snapshots
 
 
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def lazy(spark, base, name):
+    """A query's plan before anything is stored: queries that store a result return a plain scan of it."""
+    inputs = queries.Inputs(spark, base)
+    unstored = {"rebuild_gameweeks": inputs.gameweek_table, "build_snapshots": lambda: build_snapshots(inputs.feeds)}
+    return unstored[name]() if name in unstored else getattr(queries, name)(spark, base)
+
+
 @pytest.fixture(scope="module")
 def base(data_dir):
     return str(data_dir / "sf0.001")
@@ -32,14 +40,14 @@ def base(data_dir):
     ],
 )
 def test_no_python_or_pairwise_operators(spark, base, name):
-    text = plan(getattr(queries, name)(spark, base))
+    text = plan(lazy(spark, base, name))
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert forbidden not in text, (name, forbidden)
 
 
 @pytest.mark.parametrize("name", ["rebuild_gameweeks", "team_summary", "assign_gameweeks", "snapshot_replays"])
 def test_standings_rows_never_meet_in_one_partition(spark, base, name):
-    assert "SinglePartition" not in plan(getattr(queries, name)(spark, base))
+    assert "SinglePartition" not in plan(lazy(spark, base, name))
 
 
 def test_period_lookup_is_a_broadcast_hash_join(spark, base):
@@ -59,9 +67,14 @@ def test_time_filter_reaches_the_scan(spark, base):
 
 
 def test_payload_is_parsed_once_per_row(spark, base):
-    text = plan(queries.build_snapshots(spark, base))
-    # One typed parse, plus the loose parse evaluated only for rejected documents.
-    assert text.count("from_json(") <= 2
+    text = plan(lazy(spark, base, "build_snapshots"))
+    # One typed parse, plus one by element for documents with an array missing.
+    assert text.count("from_json(ArrayType(StructType(") == 2
+
+
+def test_gameweek_labels_take_one_scan_of_the_log(spark, base):
+    text = plan(lazy(spark, base, "assign_gameweeks"))
+    assert text.count("standings_log.parquet") == 1 and "SortMergeJoin" not in text
 
 
 def test_top_scorers_limit_before_the_shuffle(spark, base):
