@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -90,12 +91,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 16_000, lea
                 if len(text):
                     seen[label] += np.bincount(present(pa.array(text, pa.string()), every, BUCKETS)[1], minlength=BUCKETS).astype(np.uint16)
         distinct = [int(group["text"][group["label"] == label].nunique()) for label in (0, 1)]
-        return pd.DataFrame({"clean": [distinct[0]], "toxic": [distinct[1]], "seen": [seen.tobytes()]})
+        return pd.DataFrame({"clean": [distinct[0]], "toxic": [distinct[1]], "seen": [zlib.compress(seen.tobytes(), 1)]})
 
     parts = sample.groupBy("shard").applyInPandas(count, "clean long, toxic long, seen binary")
     seen, sizes = np.zeros((2, BUCKETS)), np.zeros(2, np.int64)
     for part in parts.toLocalIterator():
-        seen += np.frombuffer(part.seen, np.uint16).reshape(2, BUCKETS)
+        seen += np.frombuffer(zlib.decompress(part.seen), np.uint16).reshape(2, BUCKETS)
         sizes += (part.clean, part.toxic)
     if not sizes.all():
         return Toxicity(np.full(BUCKETS, -1), np.zeros(1), 6.0 if sizes[1] else -6.0 if sizes[0] else 0.0)
@@ -107,13 +108,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 16_000, lea
     def describe(group: pd.DataFrame) -> pd.DataFrame:
         rows, features = present(pa.array(group["text"], pa.string()), feature, max(len(chosen), 1))
         cuts = np.searchsorted(rows, np.arange(1, len(group)))
-        return pd.DataFrame({"doc_id": group["doc_id"], "label": group["label"], "features": [x.tolist() for x in np.split(features, cuts)]})
+        return pd.DataFrame({"doc_id": group["doc_id"], "label": group["label"], "features": [x.astype(np.int32).tobytes() for x in np.split(features, cuts)]})
 
-    described = sample.groupBy("shard").applyInPandas(describe, "doc_id long, label int, features array<int>").toPandas()
+    described = sample.groupBy("shard").applyInPandas(describe, "doc_id long, label int, features binary").toPandas()
     described = described.sort_values("doc_id", ignore_index=True)
-    lengths = described["features"].map(len).to_numpy()
-    rows = np.repeat(np.arange(len(described)), lengths)
-    features = np.concatenate([*described["features"], np.empty(0)]).astype(np.int64)
+    rows = np.repeat(np.arange(len(described), dtype=np.int32), described["features"].map(len).to_numpy() // 4)
+    features = np.frombuffer(b"".join(described["features"]), np.int32)
     weights, intercept = fit_logistic(rows, features, ratios[chosen], described["label"].to_numpy())
     return Toxicity(feature.astype(np.int32), np.append(weights, 0.0), intercept)
 
