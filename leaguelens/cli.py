@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from leaguelens import queries
 from leaguelens.plans import jobs
@@ -20,8 +20,12 @@ REPORTS = sorted(
 )
 
 
+def _calendar_feeds(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(tables.INPUT_SCHEMAS["calendar_feeds"]).parquet(path)
+
+
 def _calendar(spark: SparkSession, path: str) -> Calendar:
-    return Calendar.latest(spark.read.schema(tables.INPUT_SCHEMAS["calendar_feeds"]).parquet(path))
+    return Calendar.latest(_calendar_feeds(spark, path))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -74,7 +78,10 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "stream":
         from leaguelens.streaming.feeds import start_feed_ingest
 
-        calendar = _calendar(spark, args.calendar) if args.table else None
+        def calendar() -> Calendar:
+            """Read anew for each batch, so that a version landed meanwhile takes effect."""
+            return Calendar.latest_valid(_calendar_feeds(spark, args.calendar))
+
         query = start_feed_ingest(
             spark,
             args.landing,
@@ -82,7 +89,7 @@ def main(argv: list[str] | None = None) -> None:
             args.log,
             args.quarantine,
             args.table,
-            calendar,
+            calendar if args.table else None,
             available_now=args.once,
             interval=args.interval,
         )

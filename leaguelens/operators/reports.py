@@ -257,6 +257,68 @@ def rank_movement(table: DataFrame) -> DataFrame:
     return with_previous.withColumn("places", F.col("previous_rank") - F.col("rank"))
 
 
+def missed_points(table: DataFrame) -> DataFrame:
+    """Rounds whose stored total differs from what the team had when the round was over.
+
+    The next round's total minus its own points gives that final total.  A
+    snapshot taken before late points were added lacks some; negative values
+    are points taken back later.  Rounds without a row for the next one cannot
+    be judged.
+    """
+    by_round = Window.partitionBy("league_id", "league_entry").orderBy("round")
+    rounds = table.withColumn("round", gameweek_number(F.col("gameweek")))
+    following = F.lead(F.struct("round", (F.col("total") - F.col("event_total")).alias("before"))).over(by_round)
+    judged = rounds.withColumn("next", following).where(F.col("next.round") == F.col("round") + 1)
+    return judged.select(
+        "league_id",
+        "league_entry",
+        "gameweek",
+        F.col("total").alias("recorded_total"),
+        F.col("next.before").alias("final_total"),
+        (F.col("next.before") - F.col("total")).alias("missed_points"),
+    ).where("missed_points != 0")
+
+
+def overall_rank(table: DataFrame) -> DataFrame:
+    """Every team's place among all leagues' teams of its gameweek, by season total; equal totals share it.
+
+    Places are worked out on the distinct totals of a gameweek, which are few
+    however many teams play, and joined back: no gameweek is sorted in one task.
+    """
+    totals = table.groupBy("gameweek", "total").count()
+    gameweek = Window.partitionBy("gameweek")
+    above = gameweek.orderBy(F.desc_nulls_last("total")).rowsBetween(Window.unboundedPreceding, -1)
+    better = F.when(F.col("total").isNotNull(), F.sum("count").over(above))
+    places = totals.select(
+        F.col("gameweek").alias("_gameweek"),
+        F.col("total").alias("_total"),
+        (F.coalesce(better, F.lit(0)) + 1).alias("overall_rank"),
+        F.sum("count").over(gameweek).alias("teams"),
+    )
+    ranked = table.join(places, (F.col("gameweek") == F.col("_gameweek")) & F.col("total").eqNullSafe(F.col("_total")))
+    return ranked.select("league_id", "league_entry", "gameweek", "total", "overall_rank", "teams")
+
+
+def table_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows that enter, leave or change between two gameweek tables.
+
+    Rows of a team and gameweek with equal capture times are the same snapshot.
+    """
+    keys = ["league_id", "league_entry", "gameweek"]
+    before = old.select(*keys, F.col("update").alias("old_update"), F.col("total").alias("old_total"))
+    after = new.select(*keys, F.col("update").alias("new_update"), F.col("total").alias("new_total"))
+    change = (
+        F.when(F.col("old_update").isNull(), "enter")
+        .when(F.col("new_update").isNull(), "leave")
+        .when(F.col("old_update") != F.col("new_update"), "change")
+    )
+    return (
+        before.join(after, keys, "full_outer")
+        .select(*keys, change.alias("change"), "old_update", "new_update", "old_total", "new_total")
+        .where("change IS NOT NULL")
+    )
+
+
 def gameweek_points_percentiles(table: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per gameweek across leagues: rows and approximate 50th, 90th and 99th points percentiles.
 

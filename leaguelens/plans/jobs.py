@@ -6,6 +6,9 @@ them again for all leagues from the log's date folders they cover, and
 replaces only those partitions.  Parquet has no atomic commit of several
 partitions, but an interrupted one leaves partitions missing, and every
 refresh also computes those: nothing is read from what is being replaced.
+
+The periods a table was computed under are stored with it.  When the calendar
+changes, the next refresh also computes the gameweeks whose period moved.
 """
 
 from __future__ import annotations
@@ -31,9 +34,9 @@ from leaguelens.operators.reports import (
     team_summary,
     with_headers,
 )
-from leaguelens.operators.snapshots import backfill_history, snapshots_from_parsed
+from leaguelens.operators.snapshots import enrich_history, snapshots_from_parsed
 from leaguelens.sources.calendar import Calendar
-from leaguelens.sources.payloads import parse_feeds, rejected_payloads
+from leaguelens.sources.payloads import entries_from_parsed, parse_feeds, rejected_payloads
 from leaguelens.sources.tables import (
     append_to_log,
     ensure_log,
@@ -47,7 +50,9 @@ from leaguelens.sources.tables import (
     read_gameweek_table,
     read_log,
     read_log_days,
+    store_periods,
     stored_gameweeks,
+    stored_periods,
 )
 
 # Leagues without any log row up to this instant get their history back-filled.
@@ -65,6 +70,7 @@ def rebuild_gameweeks(log: DataFrame, calendar: Calendar, table_path: str) -> No
     """
     calendar.require_valid()
     overwrite_gameweek_table(gameweek_table(log, calendar), table_path)
+    store_periods(calendar.periods, table_path)
 
 
 # --------------------------------------------------------------------- refresh
@@ -75,6 +81,17 @@ class RefreshResult:
     touched_gameweeks: list[str]
 
 
+def moved_gameweeks(spark: SparkSession, table_path: str, calendar: Calendar) -> set[str]:
+    """Labels whose period differs from the one the stored table was computed under."""
+    bounds = [F.unix_micros(c).alias(c) for c in ("deadline_time", "next_deadline_time")]
+    # One row per calendar round on either side.
+    stored, current = (
+        {tuple(r) for r in periods.select("gameweek", *bounds).collect()}
+        for periods in (stored_periods(spark, table_path), calendar.periods)
+    )
+    return {gameweek for gameweek, *_ in stored ^ current}
+
+
 def refresh_gameweeks(
     spark: SparkSession,
     log_path: str,
@@ -88,7 +105,8 @@ def refresh_gameweeks(
     or a stream batch); they may be older than the table's newest capture,
     and each still forces the recomputation of its gameweek.  Without them,
     the new rows are those newer than the per-league mark read from the
-    stored table.
+    stored table.  Gameweeks whose period the calendar has moved are computed
+    again too, with or without new rows.
     """
     calendar.require_valid()
     if new_rows is None:
@@ -105,11 +123,19 @@ def refresh_gameweeks(
         .collect()
     )
     stored = stored_gameweeks(spark, table_path)
-    labels = set(touched) | {r["gameweek"] for r in calendar.rounds if r["gameweek"] not in stored}
+    moved = moved_gameweeks(spark, table_path, calendar)
+    labels = set(touched) | moved | {r["gameweek"] for r in calendar.rounds if r["gameweek"] not in stored}
     days = days_within(log_days(spark, log_path), calendar.spans_of(list(labels)))
     if days:
         rows = label_periods(read_log_days(spark, log_path, days), calendar)
         overwrite_gameweeks(newest_per_team_period(rows.where(F.col("gameweek").isin(*labels))), table_path)
+    if moved:
+        # A moved period without any row replaces no partition, so its old rows are still there.
+        kept = read_gameweek_table(spark, table_path).where(F.col("gameweek").isin(*moved))
+        if not calendar.match(kept).where(~F.col("gameweek").eqNullSafe(F.col("_label"))).isEmpty():
+            rebuild_gameweeks(read_log(spark, log_path), calendar, table_path)
+        else:
+            store_periods(calendar.periods, table_path)
     return RefreshResult(touched)
 
 
@@ -201,9 +227,11 @@ def run_ingest(
     ensure_log(spark, log_path)
     log = read_log(spark, log_path)
     needing = leagues_needing_backfill(log, history, cutoff)
-    backfill = backfill_history(history.join(needing, "league_id", "left_semi"), feeds)
-    append_to_log(spark, backfill, log_path, new_ingest_id("backfill"))
-    append_snapshots(spark, feeds, log_path, quarantine_path)
+    with ParsedDelivery(feeds) as delivery:
+        entries = entries_from_parsed(delivery.parsed)
+        backfill = enrich_history(history.join(needing, "league_id", "left_semi"), entries)
+        append_to_log(spark, backfill, log_path, new_ingest_id("backfill"))
+        write_delivery(spark, delivery, log_path, quarantine_path, new_ingest_id(), exactly_once=False)
     rebuild_gameweeks(read_log(spark, log_path), calendar, table_path)
 
 

@@ -2,7 +2,8 @@
 
 Inputs are ``<base_dir>/<table>.parquet`` for ``standings_log``,
 ``league_feeds``, ``history_standings`` and ``calendar_feeds``, and for
-``spring_log``, the log of the season's last part, where a query covers it.  Queries that
+``spring_log``, the log of the season's last part, and ``head_to_head_feeds``, the
+payloads of head-to-head leagues, where a query covers them.  Queries that
 must store something (the gameweek table, quarantined payloads) write below
 the session's shared checkpoint folder, in a fresh folder per call, and
 return what they stored as read back from there.
@@ -106,6 +107,10 @@ def validate_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def head_to_head_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return payloads.head_to_head_table(Inputs(spark, base_dir).table("head_to_head_feeds"))
+
+
 def read_standings(spark: SparkSession, base_dir: str) -> DataFrame:
     return payloads.read_standings(Inputs(spark, base_dir).feeds)
 
@@ -256,6 +261,21 @@ def rank_movement(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.rank_movement(Inputs(spark, base_dir).gameweek_table())
 
 
+def missed_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.missed_points(Inputs(spark, base_dir).gameweek_table())
+
+
+def overall_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.overall_rank(Inputs(spark, base_dir).gameweek_table())
+
+
+def rebuild_after_calendar_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the latest calendar changes in the gameweek table, against the version before it."""
+    inputs = Inputs(spark, base_dir)
+    before = gameweeks.gameweek_table(inputs.log, cal.Calendar.previous(inputs.calendar_feeds))
+    return reports.table_changes(before, inputs.gameweek_table())
+
+
 def team_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = Inputs(spark, base_dir)
     return reports.team_summary(inputs.gameweek_table(), largest=inputs.league_row_bound())

@@ -88,6 +88,10 @@ QUERIES = (
     "league_health_report",
     "as_of_standings",
     "calendar_impact",
+    "head_to_head_table",
+    "missed_points",
+    "overall_rank",
+    "rebuild_after_calendar_change",
 )
 
 

@@ -16,6 +16,18 @@ STANDING = T.StructType(
     ]
 )
 
+# The same line in a head-to-head league, where teams meet in matches.
+HEAD_TO_HEAD_STANDING = T.StructType(
+    [
+        T.StructField("league_entry", T.LongType()),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("matches_won", T.LongType()),
+        T.StructField("matches_drawn", T.LongType()),
+        T.StructField("matches_lost", T.LongType()),
+        T.StructField("points_for", T.LongType()),
+    ]
+)
+
 # One team in a league payload's ``league_entries`` array.
 ENTRY = T.StructType(
     [
@@ -28,12 +40,14 @@ ENTRY = T.StructType(
 
 # Only the two arrays are declared; every other payload field is skipped by
 # the parser.
-LEAGUE_PAYLOAD = T.StructType(
-    [
-        T.StructField("standings", T.ArrayType(STANDING)),
-        T.StructField("league_entries", T.ArrayType(ENTRY)),
-    ]
-)
+def league_payload(standing: T.StructType) -> T.StructType:
+    return T.StructType(
+        [
+            T.StructField("standings", T.ArrayType(standing)),
+            T.StructField("league_entries", T.ArrayType(ENTRY)),
+        ]
+    )
+
 
 # The same arrays with elements as JSON text, for documents in which an
 # element of another kind keeps an array from being read as declared.

@@ -235,6 +235,12 @@ class Calendar:
     def latest(cls, calendar_feeds: DataFrame) -> "Calendar":
         return cls.of(latest_version(calendar_feeds))
 
+    @classmethod
+    def latest_valid(cls, calendar_feeds: DataFrame) -> "Calendar":
+        """The newest version that can assign periods; a broken newer one is passed over."""
+        usable = validate_calendar(calendar_feeds).where("valid").select("fetched_at")
+        return cls.latest(calendar_feeds.join(usable, "fetched_at", "left_semi"))
+
     @classmethod
     def previous(cls, calendar_feeds: DataFrame) -> "Calendar":
         return cls.of(previous_version(calendar_feeds))

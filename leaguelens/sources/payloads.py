@@ -34,20 +34,21 @@ def _elements(texts: Column, schema: T.StructType) -> Column:
     return F.transform(texts, lambda text: F.from_json(F.coalesce(text, F.lit("{}")), schema, _PARSE_OPTIONS))
 
 
-def parse_feeds(feeds: DataFrame) -> DataFrame:
+def parse_feeds(feeds: DataFrame, standing: T.StructType = schemas.STANDING) -> DataFrame:
     """Add ``doc`` (the typed document, NULL unless it is a JSON object) and ``reason``.
 
     ``reason`` is NULL for ingestible payloads, else 'malformed' or
-    'no_standings'.  The two result columns come out of a generator, which
+    'no_standings'.  ``standing`` names the fields read from each standings
+    element.  The two result columns come out of a generator, which
     keeps later filters on them from being pushed below the parse (a pushed
     filter would inline and repeat the JSON parse once per reference).
     """
-    documents = F.struct(_documents(schemas.LEAGUE_PAYLOAD).alias("_documents"))
+    documents = F.struct(_documents(schemas.league_payload(standing)).alias("_documents"))
     parsed = feeds.select(*feeds.columns, F.inline(F.array(documents)))
     typed = F.when(F.size("_documents") == 1, F.col("_documents")[0])
     partial = typed.isNotNull() & (typed["standings"].isNull() | typed["league_entries"].isNull())
     parsed = parsed.withColumn("_loose", F.when(partial, _documents(schemas.LOOSE_PAYLOAD)[0]))
-    standings = F.coalesce(typed["standings"], _elements(F.col("_loose.standings"), schemas.STANDING))
+    standings = F.coalesce(typed["standings"], _elements(F.col("_loose.standings"), standing))
     entries = F.coalesce(typed["league_entries"], _elements(F.col("_loose.league_entries"), schemas.ENTRY))
     doc = F.when(typed.isNotNull(), F.struct(standings.alias("standings"), entries.alias("league_entries")))
     reason = F.when(typed.isNull(), F.lit(MALFORMED)).when(standings.isNull(), F.lit(NO_STANDINGS))
@@ -111,23 +112,26 @@ def read_entries(feeds: DataFrame) -> DataFrame:
     )
 
 
-def current_entries(feeds: DataFrame) -> DataFrame:
-    """Each league's team dimension as listed by its latest payload holding entries.
+def latest_per_league(parsed: DataFrame, *columns: Column) -> DataFrame:
+    """Per league, ``latest``: ``columns`` of its latest payload.
 
     Latest = greatest ``fetched_at``, then least ``landed_at``.  The choice is
     a ``max_by`` aggregate per league, so each map task keeps one candidate
     per league before the shuffle, however many polls a league has.
     """
-    parsed = parse_feeds(feeds)
     order_key = F.struct(F.col("fetched_at"), (-F.unix_micros("landed_at")).alias("early_landing"))
-    latest = (
-        parsed.where(_entries_counting(parsed))
-        .groupBy("league_id")
-        .agg(
-            F.max_by(
-                F.struct(F.col("fetched_at"), F.col("doc.league_entries").alias("entries")), order_key
-            ).alias("latest")
-        )
+    return parsed.groupBy("league_id").agg(F.max_by(F.struct(*columns), order_key).alias("latest"))
+
+
+def current_entries(feeds: DataFrame) -> DataFrame:
+    """Each league's team dimension as listed by its latest payload holding entries."""
+    return entries_from_parsed(parse_feeds(feeds))
+
+
+def entries_from_parsed(parsed: DataFrame) -> DataFrame:
+    """``current_entries`` of an already parsed feed."""
+    latest = latest_per_league(
+        parsed.where(_entries_counting(parsed)), F.col("fetched_at"), F.col("doc.league_entries").alias("entries")
     )
     exploded = latest.select(
         "league_id",
@@ -141,3 +145,30 @@ def current_entries(feeds: DataFrame) -> DataFrame:
         F.col("e.entry_name").alias("entry_name"),
         full_name(F.col("e.player_first_name"), F.col("e.player_last_name")).alias("player_name"),
     )
+
+
+def head_to_head_table(feeds: DataFrame) -> DataFrame:
+    """Current table of every head-to-head league: matches won, drawn and lost, and points for.
+
+    Each league is read from its latest payload that declares head-to-head
+    scoring and holds standings.  A team listed twice counts by its first
+    element, and so does an entry; a team without an entry has NULL names.
+    """
+    parsed = parse_feeds(feeds, schemas.HEAD_TO_HEAD_STANDING)
+    usable = parsed.where(F.col("reason").isNull() & (F.get_json_object("payload", "$.league.scoring") == "h"))
+    latest = latest_per_league(usable, F.col("fetched_at"), F.col("doc"))
+    listed = latest.select(
+        "league_id", "latest.fetched_at", "latest.doc.league_entries", F.posexplode("latest.doc.standings").alias("pos", "s")
+    )
+    entry = F.get(F.filter("league_entries", lambda e: e["id"] == F.col("s.league_entry")), F.lit(0))
+    teams = listed.where("s.league_entry IS NOT NULL").select("*", entry.alias("e"), F.col("s.league_entry"))
+    first = teams.groupBy("league_id", "league_entry").agg(F.min_by(F.struct("fetched_at", "s", "e"), "pos").alias("t"))
+    name = full_name(F.col("t.e.player_first_name"), F.col("t.e.player_last_name"))
+    return first.select(
+        "league_id",
+        "league_entry",
+        "t.fetched_at",
+        "t.e.entry_name",
+        F.when(F.col("t.e").isNotNull(), name).alias("player_name"),
+        *[f"t.s.{f}" for f in schemas.HEAD_TO_HEAD_STANDING.fieldNames() if f != "league_entry"],
+    )

@@ -18,6 +18,7 @@ from leaguelens.session import path_exists
 
 INPUT_SCHEMAS = {
     "league_feeds": schemas.LEAGUE_FEEDS,
+    "head_to_head_feeds": schemas.LEAGUE_FEEDS,
     "calendar_feeds": schemas.CALENDAR_FEEDS,
     "history_standings": schemas.HISTORY,
     "standings_log": schemas.SNAPSHOT,
@@ -175,6 +176,25 @@ def stored_gameweeks(spark: SparkSession, table_path: str) -> set[str]:
     return set(_partition_values(spark, table_path, "gameweek"))
 
 
+# Periods under which the stored table was computed, kept beside its partitions (readers skip the name).
+PERIODS_FOLDER = "_periods"
+STORED_PERIODS = "gameweek STRING, deadline_time TIMESTAMP, next_deadline_time TIMESTAMP"
+
+
+def stored_periods(spark: SparkSession, table_path: str) -> DataFrame:
+    """The periods that the stored gameweek table follows; empty if none were recorded."""
+    path = f"{table_path}/{PERIODS_FOLDER}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], STORED_PERIODS)
+    return spark.read.schema(STORED_PERIODS).parquet(path)
+
+
+def store_periods(periods: DataFrame, table_path: str) -> None:
+    """Record the periods of the gameweek table, once its rows follow them."""
+    columns = periods.select("gameweek", "deadline_time", "next_deadline_time")
+    columns.coalesce(1).write.mode("overwrite").parquet(f"{table_path}/{PERIODS_FOLDER}")
+
+
 def overwrite_gameweek_table(table: DataFrame, table_path: str) -> None:
     """Replace the whole gameweek table, also when ``table`` has no rows."""
     (

@@ -11,7 +11,8 @@ after the last committed batch.  Batches are handled in ``foreachBatch``:
 * when a gameweek table is maintained, the batch then refreshes exactly the
   gameweeks its rows fall in.  Those gameweeks are recomputed from the
   whole log, so late rows and redeliveries end up as a full rebuild would
-  have them, and the stored table is the only state.
+  have them, and the stored table is the only state.  The calendar may be a
+  function, called for every batch, so a running stream follows its changes.
 
 Freshness is the one true streaming aggregate: a ``max`` per league kept in
 the state store, written out in full after each batch.
@@ -19,6 +20,7 @@ the state store, written out in full after each batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +52,7 @@ class FeedBatchWriter:
     log_path: str
     quarantine_path: str
     table_path: str | None = None
-    calendar: Calendar | None = None
+    calendar: Calendar | Callable[[], Calendar] | None = None
 
     def ingest_id(self, batch_id: int) -> str:
         """Partition of one batch: unique to the stream's checkpoint, and the same when a batch is replayed."""
@@ -67,7 +69,7 @@ class FeedBatchWriter:
             daily_run(
                 self.spark,
                 batch,
-                self.calendar,
+                self.calendar() if callable(self.calendar) else self.calendar,
                 self.log_path,
                 self.table_path,
                 self.quarantine_path,
@@ -89,7 +91,7 @@ def start_feed_ingest(
     log_path: str,
     quarantine_path: str,
     table_path: str | None = None,
-    calendar: Calendar | None = None,
+    calendar: Calendar | Callable[[], Calendar] | None = None,
     name: str = "feeds",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
@@ -99,7 +101,7 @@ def start_feed_ingest(
     if table_path is not None:
         if calendar is None:
             raise ValueError("a calendar is needed to maintain the gameweek table")
-        calendar.require_valid()
+        (calendar() if callable(calendar) else calendar).require_valid()
     handler = FeedBatchWriter(spark, name, log_path, quarantine_path, table_path, calendar)
     writer = (
         feed_stream(spark, landing_path, max_files_per_trigger)

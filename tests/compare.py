@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("standings_log", "league_feeds", "history_standings", "calendar_feeds", "spring_log")
+TABLES = ("standings_log", "league_feeds", "history_standings", "calendar_feeds", "spring_log", "head_to_head_feeds")
 
 
 def duckdb_connection(base_dir: str) -> duckdb.DuckDBPyConnection:

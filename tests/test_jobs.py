@@ -137,3 +137,28 @@ def test_refresh_without_a_table_builds_it_whole(spark, calendar):
     jobs.refresh_gameweeks(spark, f"{root}/log", f"{root}/table", calendar)
     stored = Counter(spark_rows(tables.read_gameweek_table(spark, f"{root}/table")))
     assert stored == Counter(spark_rows(gameweeks.gameweek_table(log, calendar)))
+
+
+def test_refresh_follows_a_moved_deadline(spark, calendar):
+    from collections import Counter
+
+    from leaguelens.operators import gameweeks
+    from tests.compare import spark_rows
+
+    root = new_workspace(spark, "jobs-moved")
+    log = log_rows(spark, [log_row(1, t, utc(2025, 8, d), points=d) for t in (1, 2) for d in (16, 23, 24)])
+    tables.append_to_log(spark, log, f"{root}/log")
+    jobs.rebuild_gameweeks(log, calendar, f"{root}/table")
+    # First only the second deadline moves between stored rows; then no row is left in the second round.
+    for second in ("2025-08-23T12:00:00Z", "2025-08-29T10:00:00Z"):
+        rounds = [THREE_ROUNDS[0], (2, second), THREE_ROUNDS[2]]
+        moved = Calendar.latest(calendar_feeds(spark, [(utc(2025, 7, 2), rounds)]))
+        assert jobs.refresh_gameweeks(spark, f"{root}/log", f"{root}/table", moved).touched_gameweeks == []
+        stored = Counter(spark_rows(tables.read_gameweek_table(spark, f"{root}/table")))
+        assert stored == Counter(spark_rows(gameweeks.gameweek_table(log, moved)))
+        assert jobs.moved_gameweeks(spark, f"{root}/table", moved) == set()
+
+
+def test_broken_newer_calendar_is_passed_over(spark):
+    versions = [(utc(2025, 7, 1), THREE_ROUNDS), (utc(2025, 7, 2), [(1, None)])]
+    assert Calendar.latest_valid(calendar_feeds(spark, versions)).events == 3
