@@ -15,9 +15,6 @@ from leaguelens.llm.storage import prepare, stored
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-# Host suffixes are counted in this many hash buckets, so the table of their
-# statistics has a fixed size and can be broadcast.
-SUFFIX_BUCKETS = 4096
 FEATURES = (
     "url_length", "host_length", "path_length", "depth", "host_labels", "digit_ratio",
     "hyphens", "entropy", "parameters", "suffix_block_rate", "suffix_log_count",
@@ -78,7 +75,7 @@ def _lexical(urls: DataFrame) -> DataFrame:
         "hyphens": F.regexp_count("host", F.lit("-")).cast("double"),
         "entropy": _entropy(url),
         "parameters": F.regexp_count(query, F.lit("[^&]+")).cast("double"),
-        "suffix": F.pmod(F.xxhash64(F.substring_index("host", ".", -2)), F.lit(SUFFIX_BUCKETS)),
+        "suffix": F.substring_index("host", ".", -2),
     })
 
 
@@ -91,7 +88,8 @@ def judge_urls(
     decide are also the labelled examples of a gradient-boosted tree
     classifier over lexical features, which judges all others: ``block`` from
     a probability of one half.  It is fitted on at most ``max_fit_urls``
-    examples, chosen by hash; suffix statistics count every labelled URL.
+    examples, chosen by hash; suffix statistics count every labelled URL.  A
+    host suffix without labelled URLs has a block rate of one half.
 
     A NULL URL, or one without ``://``, has an empty host and path and is
     judged by its features.  Repeated rows get equal results.  If the labelled
@@ -134,7 +132,7 @@ def judge_urls(
 def _with_suffixes(rows: DataFrame, suffixes: DataFrame) -> DataFrame:
     """Add the block rate and count of the labelled URLs with the row's host suffix."""
     seen = F.coalesce("seen", F.lit(0))
-    return rows.join(F.broadcast(suffixes), "suffix", "left").withColumns({
+    return rows.join(suffixes, "suffix", "left").withColumns({
         "suffix_block_rate": (F.coalesce("blocked", F.lit(0.0)) + 1) / (seen + 2),
         "suffix_log_count": F.log1p(seen),
     })

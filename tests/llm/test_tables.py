@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -103,6 +104,15 @@ def test_url_rules_and_features(spark):
     assert {r.verdict for r in urls.judge_urls(pages, []).collect()} == {"allow"}
 
 
+def test_domains_without_labelled_urls_are_judged_alike(spark):
+    # The hosts to judge have the same characters in another order, so only statistics of other domains could tell them apart.
+    known = [f"http://{k}.{'com' if k % 2 else 'org'}/" for k in range(10_000, 18_000)]
+    unknown = [f"http://{''.join(p)}.net/" for p in permutations("12345")]
+    pages = spark.createDataFrame(list(enumerate(unknown + known)), "page_id int, url string")
+    judged = urls.judge_urls(pages, [urls.Rule("block", "com", "/"), urls.Rule("allow", "org", "/")], trees=2)
+    assert len({r.block_score for r in judged.where("rule IS NULL").collect()}) == 1
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(k, k + 1) for k in range(10, 40)] + [(100, k) for k in range(50, 90)] + [(7, 7), (None, 3)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
