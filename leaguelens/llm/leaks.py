@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -15,14 +17,19 @@ from pyspark.sql import functions as F
 from leaguelens.llm.storage import prepare
 
 FOUND = "array<struct<item_id:long,edits:int>>"
+#: Thai to Burmese, Khmer, kana and Han: scripts that put no spaces between words.
+UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 class Item(NamedTuple):
-    """A benchmark item as compared: its folded text and how many edits may separate a copy from it."""
+    """A benchmark item as compared: its folded text and how many edits may separate a copy from it.
+
+    A short item has no budget (None): only exact copies between word borders count.
+    """
 
     item_id: int
     text: str
-    budget: int
+    budget: int | None
 
 
 def folded(text: str) -> str:
@@ -30,6 +37,16 @@ def folded(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def in_word(char: str) -> bool:
+    """Whether a character joins its neighbours to a word: letters, marks and digits of spaced scripts."""
+    return (char == "_" or unicodedata.category(char)[0] in "LMN") and not UNSPACED.match(char)
+
+
+def stands_alone(text: str, begin: int, end: int) -> bool:
+    """Whether a passage neither begins nor ends within a word."""
+    return not any(0 < at < len(text) and in_word(text[at - 1]) and in_word(text[at]) for at in (begin, end))
+
+
 def pieces(item: Item) -> Iterator[tuple[str, int]]:
     """Cut an item into one piece more than its error budget; any copy within it keeps one intact."""
     count, size = item.budget + 1, len(item.text)
@@ -84,24 +101,32 @@ class Matcher:
     def __init__(self, items: list[Item]) -> None:
         self.items = items
         places: dict[str, list[tuple[int, int, int]]] = defaultdict(list)
+        short: dict[str, list[int]] = defaultdict(list)
         for number, item in enumerate(items):
+            if item.budget is None:
+                short[item.text].append(item.item_id)
+                continue
             for order, (piece, begin) in enumerate(pieces(item)):
                 places[piece].append((number, begin, order))
         self.pieces = ahocorasick.Automaton()
-        for piece, where in places.items():
-            self.pieces.add_word(piece, (len(piece), where))
+        for piece in places.keys() | short.keys():
+            self.pieces.add_word(piece, (piece, places.get(piece, ()), short.get(piece, ())))
         self.pieces.make_automaton()
 
     def find(self, text: str | None) -> list[tuple[int, int]]:
         """Item and edits of each item that ``text`` holds within its budget."""
         text = folded(text or "")
         begins: dict[int, set[int]] = defaultdict(set)
-        for end, (size, where) in self.pieces.iter(text):
+        copied: dict[str, list[int]] = {}
+        for end, (piece, where, short) in self.pieces.iter(text):
+            begin = end + 1 - len(piece)
+            if short and piece not in copied and stands_alone(text, begin, end + 1):
+                copied[piece] = short
             for number, offset, order in where:
-                start = end + 1 - size - offset
+                start = begin - offset
                 if start not in begins[number] and self._likely(self.items[number], order, start, text):
                     begins[number].add(start)
-        found = []
+        found = [(item_id, 0) for ids in copied.values() for item_id in ids]
         for number, starts in begins.items():
             if not starts:
                 continue
@@ -143,7 +168,7 @@ def item_blocks(benchmark: DataFrame, error_rate: float, min_chars: int, block_c
     for number in range(blocks):
         rows = items.where(block == number).orderBy("item_id", "text").collect()
         texts = {(r.item_id, folded(r.text or "")): None for r in rows}
-        kept = [Item(i, t, int(len(t) * error_rate)) for i, t in texts if len(t) >= min_chars]
+        kept = [Item(i, t, int(len(t) * error_rate) if len(t) >= min_chars else None) for i, t in texts if t]
         if kept:
             yield kept
 
@@ -171,8 +196,10 @@ def find_leaks(
     so one piece of any such passage is intact: exact piece hits find every
     candidate, and bit-parallel edit distance checks it.
 
-    Items shorter than ``min_chars`` characters cannot be told from chance and
-    are left out, as are NULL items.  NULL and empty documents hold nothing.
+    Within a few edits, items shorter than ``min_chars`` characters cannot be
+    told from chance: they count where a document has an exact copy that does
+    not begin or end within a word.  NULL and empty items are left out, and
+    NULL and empty documents hold nothing.
     Repeated documents and items give one row for each pair of ids, with the
     fewest edits.  Other columns are ignored.
     """

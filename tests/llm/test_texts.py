@@ -133,6 +133,20 @@ def test_leaks_are_found_up_to_the_error_budget(spark):
     assert leaks.find_leaks(docs, benchmark.limit(0)).collect() == []
 
 
+def test_short_items_are_found_as_exact_copies_between_word_borders(spark):
+    # Questions and documents are made up for this test.
+    items = ["What is the capital of Australia?", "art", "首都是哪里", "", None, "Art", "+5"]
+    texts = [
+        "Q: what is  the capital\nof AUSTRALIA? A: Canberra", "What is the capital of Austria?", "a party of artists", "state of the art",
+        "澳大利亚的首都是哪里呢", "3+5", "3+55", "art\u0301", "", None,
+    ]
+    docs = spark.createDataFrame([(k, t, "", 0.0) for k, t in enumerate(texts)], DOCS)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = leaks.find_leaks(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(0, 0, 0), (3, 1, 0), (3, 5, 0), (4, 2, 0), (5, 6, 0)]
+    assert {r.doc_id for r in leaks.drop_leaked(docs, benchmark).collect()} == {1, 2, 6, 7, 8, 9}
+
+
 # The credentials below are made up for these tests.
 FAKE = "0123456789abcdef0123456789abcdef"
 
