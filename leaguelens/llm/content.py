@@ -31,6 +31,8 @@ INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
+#: Elements that hold the article itself; their classes tell what else the page has, as in "has-sidebar".
+UNMARKED = frozenset("html body main article".split())
 #: Elements that make up a region of their own; an article or main element holds all of its parts.
 REGIONS = frozenset("body section div td".split())
 WHOLE_REGIONS = frozenset(("article", "main"))
@@ -73,7 +75,7 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag in VOID:
             return
-        marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        marks = "" if tag in UNMARKED else " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         dropped = dropped or tag in DROPPED or tag == "header" and not whole or bool(marks and DROPPED_MARKS.search(marks))
         if not whole and (tag in REGIONS or tag in WHOLE_REGIONS):
             self.regions += 1

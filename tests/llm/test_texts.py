@@ -186,6 +186,12 @@ def test_main_text(spark):
     assert got == {1: (expected, len(expected)), 2: ("", 0), 3: ("", 0)}
 
 
+@pytest.mark.parametrize("tag", ["html", "body", "main", "article"])
+def test_classes_of_the_whole_page_drop_nothing(tag):
+    page = f'<{tag} class="no-sidebar"><div class="sidebar">Links</div><p>The text of the page.</p></{tag}>'
+    assert main_text(page) == "The text of the page."
+
+
 def labelled(spark, rng, make):
     rows = [(k, *make(k % 4 == 0)) for k in range(600)]
     docs = spark.createDataFrame([(k, t, "", 0.0) for k, t, _ in rows] + [(1000, None, "", 0.0), (1001, "", "", 0.0)], DOCS)
