@@ -21,8 +21,7 @@ ASSIGN = re.compile(
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}")
-DIGIT = re.compile(r"[0-9]")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{12,}")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 #: Longer credentials tell no more about a format.
 LONGEST_EXAMPLE = 256
@@ -46,10 +45,10 @@ def all_secrets(text: str | None, formats: Formats) -> list[tuple[str, int, int]
     if not text:
         return []
     found = [x[:3] for x in known_secrets(text)]
-    if formats and DIGIT.search(text):
+    if formats:
         known = sorted((start, end) for _, start, end in found)
         for m in CANDIDATE.finditer(text):
-            if DIGIT.search(m[0]) and any(model.score(m[0]) >= least for model, least in formats):
+            if any(model.score(m[0]) >= least for model, least in formats):
                 if not any(start < m.end() and m.start() < end for start, end in known):
                     found.append(("format", *m.span()))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
@@ -93,10 +92,10 @@ def secret_spans(text: Column, formats: Formats) -> Column:
 def find_secrets(docs: DataFrame, max_examples: int = 2000) -> DataFrame:
     """Return ``doc_id, secrets`` for every row of ``docs``: kind, start and end of each secret, in order.
 
-    Known patterns always count.  Other tokens of 16 characters or more that
-    hold a digit count as kind ``format`` if an automaton inferred from the
-    known credentials of the same corpus finds them likely.  A NULL or empty
-    text has none; repeated rows get equal results; other columns are ignored.
+    Known patterns always count.  Other tokens of 12 characters or more count
+    as kind ``format`` if an automaton inferred from the known credentials of
+    the same corpus finds them likely.  A NULL or empty text has none; repeated
+    rows get equal results; other columns are ignored.
     """
     formats = infer_formats(docs, max_examples)
     return docs.select("doc_id", secret_spans(F.col("text"), formats).alias("secrets"))

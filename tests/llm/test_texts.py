@@ -172,6 +172,17 @@ def test_inferred_format_finds_bare_credentials():
     assert len(model.ends) > 100 and secrets.all_secrets(f"see {make()} now", [(model, least)])[0][0] == "format"
 
 
+@pytest.mark.parametrize("symbols", ["0123456789GHJKMNPQ", "GHJKMNPQ"])
+def test_inferred_format_finds_short_credentials_with_and_without_digits(symbols):
+    rng = random.Random(7)
+    make = lambda: "K-" + "".join(rng.choices(symbols, k=10))  # made-up credentials of 12 characters
+    examples = [make() for _ in range(400)]
+    model = Automaton(examples)
+    least = np.quantile([model.score(x) for x in examples], 0.05)
+    found = secrets.all_secrets(f"international {examples[0]} K-acknowledge", [(model, min(least, model.score(examples[0])))])
+    assert found == [("format", 14, 26)]
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><a>Home</a></nav><div class="ad">Buy this now</div>
 <article><header><h1>A &amp; B</h1></header><p>First <b>bold</b>
  text<br>goes on and on, with a good number of words in it.<p>Short.</p><div class="comments"><p>me too</p></div>
