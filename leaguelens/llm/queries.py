@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaguelens.llm import content, leaks, mixing, neighbours, quality, secrets, shingle_join, toxicity, urls, warc
+from leaguelens.llm import content, divergence, leaks, mixing, neighbours, quality, repeats, secrets, shingle_join, toxicity, urls, warc
 from leaguelens.session import new_workspace
 
 URL_RULES = (
@@ -88,3 +88,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, and whether it is taken as good."""
     scored = quality.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the words that set each apart."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the long strings that occurred before."""
+    return repeats.remove_repeats(_table(spark, folder, "documents"))
