@@ -36,13 +36,13 @@ BLOCKS_PER_TASK = 4
 SLOT_BYTES = 32 << 20
 
 #: Questions that a block asks before it knows its repeated strings.
-QUESTIONS = 3
+QUESTIONS = 4
 
 _SEGMENT = 1 << 18
 _SAMPLED = np.isin(np.arange(PERIOD), COVER)
 _FIRST_DOC = np.iinfo(np.int64).min
 #: Bytes of a name that are sent: in part where equal names only start a search, else whole.
-_HINT, _WHOLE = 5, 8
+_HINT, _WHOLE = 4, 8
 
 _QUESTION = "slot int, block int, names binary, docs binary"
 _ANSWER = "slot int, block int, flags binary"
@@ -121,8 +121,8 @@ class _Block:
     def repeated_strings(self) -> Generator[Question, np.ndarray, np.ndarray]:
         """Positions at which a string of LENGTH bytes starts that also starts earlier.
 
-        Each question is answered with a bit per name: at first whether any
-        other block has it, then whether one has it in an earlier document.
+        Each question is answered with a bit per name: for a hint whether any
+        other block has it, for a whole name whether one has it in an earlier document.
         """
         size, short = len(self.data), LENGTH - PERIOD + 1
         picked = np.flatnonzero(_SAMPLED[self.offset % PERIOD] & (self.left >= short))
@@ -134,6 +134,8 @@ class _Block:
         settled = _covered(size, long[earlier], long[earlier] + PERIOD)
         near = _covered(size, picked - np.minimum(self.offset[picked], PERIOD - 1), picked + 1)
         rest = np.flatnonzero(near & ~settled & (self.left >= LENGTH))
+        again, _ = yield from self._compare(rest, LENGTH, _HINT)
+        rest = rest[again]
         _, earlier = yield from self._compare(rest, LENGTH, _WHOLE)
         settled[rest[earlier]] = True
         return np.flatnonzero(settled)
