@@ -11,6 +11,7 @@ from leaguelens.plans import jobs
 from leaguelens.session import configure
 from leaguelens.sources import tables
 from leaguelens.sources.calendar import Calendar
+from leaguelens.sources.log_parts import merge_log
 
 REPORTS = sorted(
     name
@@ -37,11 +38,14 @@ def _parser() -> argparse.ArgumentParser:
         ingest.add_argument(flag, required=True)
 
     for name, text in (("rebuild", "rebuild the gameweek table from the whole log"),
-                       ("refresh", "refresh the gameweek table from log rows newer than its marks")):
+                       ("refresh", "refresh the gameweek table from log rows appended since it was last brought up to date")):
         job = sub.add_parser(name, help=text)
         for flag in ("--calendar", "--log", "--table"):
             job.add_argument(flag, required=True)
 
+    merge = sub.add_parser("merge", help="merge the small files of the log; run it while nothing is appended")
+    merge.add_argument("--log", required=True)
+
     report = sub.add_parser("report", help="write one named query over an input folder as Parquet")
     report.add_argument("name", choices=REPORTS)
     report.add_argument("--inputs", required=True, help="folder holding the four input tables")
@@ -70,9 +74,11 @@ def main(argv: list[str] | None = None) -> None:
             args.quarantine,
         )
     elif args.command == "rebuild":
-        jobs.rebuild_gameweeks(tables.read_log(spark, args.log), _calendar(spark, args.calendar), args.table)
+        jobs.rebuild_from_log(spark, args.log, _calendar(spark, args.calendar), args.table)
     elif args.command == "refresh":
         jobs.refresh_gameweeks(spark, args.log, args.table, _calendar(spark, args.calendar))
+    elif args.command == "merge":
+        merge_log(spark, args.log)
     elif args.command == "report":
         getattr(queries, args.name)(spark, args.inputs).write.mode("overwrite").parquet(args.out)
     elif args.command == "stream":

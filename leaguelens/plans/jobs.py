@@ -36,9 +36,11 @@ from leaguelens.operators.reports import (
 )
 from leaguelens.operators.snapshots import enrich_history, snapshots_from_parsed
 from leaguelens.sources.calendar import Calendar
+from leaguelens.sources.log_parts import read_parts, uncovered_parts
 from leaguelens.sources.payloads import entries_from_parsed, parse_feeds, rejected_payloads
 from leaguelens.sources.tables import (
     append_to_log,
+    covered_parts,
     ensure_log,
     new_ingest_id,
     overwrite_gameweek_table,
@@ -50,6 +52,7 @@ from leaguelens.sources.tables import (
     read_gameweek_table,
     read_log,
     read_log_days,
+    store_covered_parts,
     store_periods,
     stored_gameweeks,
     stored_periods,
@@ -73,6 +76,13 @@ def rebuild_gameweeks(log: DataFrame, calendar: Calendar, table_path: str) -> No
     store_periods(calendar.periods, table_path)
 
 
+def rebuild_from_log(spark: SparkSession, log_path: str, calendar: Calendar, table_path: str) -> None:
+    """Rebuild the gameweek table from the stored log and record which of its parts the table covers."""
+    _, keys = uncovered_parts(spark, log_path, set())
+    rebuild_gameweeks(read_log(spark, log_path), calendar, table_path)
+    store_covered_parts(spark, keys, table_path)
+
+
 # --------------------------------------------------------------------- refresh
 
 
@@ -104,11 +114,18 @@ def refresh_gameweeks(
     ``new_rows`` are log rows already appended by the caller (an ingest run
     or a stream batch); they may be older than the table's newest capture,
     and each still forces the recomputation of its gameweek.  Without them,
-    the new rows are those newer than the per-league mark read from the
-    stored table.  Gameweeks whose period the calendar has moved are computed
+    the new rows are those in parts of the log that the table does not cover
+    yet, whatever their capture time; no other part is opened to find them.
+    A table that was not built from the stored log has no record of this.
+    Then the new rows are those newer than its per-league marks.  Gameweeks whose period the calendar has moved are computed
     again too, with or without new rows.
     """
     calendar.require_valid()
+    parts = None
+    if new_rows is None:
+        covered = covered_parts(spark, table_path)
+        new_parts, parts = uncovered_parts(spark, log_path, covered or set())
+        new_rows = None if covered is None else read_parts(spark, new_parts)
     if new_rows is None:
         marks = read_gameweek_table(spark, table_path).groupBy("league_id").agg(F.max("update").alias("mark"))
         log = read_log(spark, log_path).join(marks, "league_id", "left")
@@ -133,9 +150,11 @@ def refresh_gameweeks(
         # A moved period without any row replaces no partition, so its old rows are still there.
         kept = read_gameweek_table(spark, table_path).where(F.col("gameweek").isin(*moved))
         if not calendar.match(kept).where(~F.col("gameweek").eqNullSafe(F.col("_label"))).isEmpty():
-            rebuild_gameweeks(read_log(spark, log_path), calendar, table_path)
-        else:
-            store_periods(calendar.periods, table_path)
+            rebuild_from_log(spark, log_path, calendar, table_path)
+            return RefreshResult(touched)
+        store_periods(calendar.periods, table_path)
+    if parts is not None:
+        store_covered_parts(spark, parts, table_path)
     return RefreshResult(touched)
 
 
@@ -232,7 +251,7 @@ def run_ingest(
         backfill = enrich_history(history.join(needing, "league_id", "left_semi"), entries)
         append_to_log(spark, backfill, log_path, new_ingest_id("backfill"))
         write_delivery(spark, delivery, log_path, quarantine_path, new_ingest_id(), exactly_once=False)
-    rebuild_gameweeks(read_log(spark, log_path), calendar, table_path)
+    rebuild_from_log(spark, log_path, calendar, table_path)
 
 
 def daily_run(

@@ -268,9 +268,21 @@ class Calendar:
             self._buckets = self._build_buckets()
         return self._buckets
 
+    def _separate_periods(self) -> DataFrame:
+        """Periods without overlaps: where several cover a time, only the first in array order keeps it."""
+        spans = [r for r in self.rounds if r["deadline_time"] is not None]
+        edges = sorted({r[c] for r in spans for c in ("deadline_time", "next_deadline_time")} - {None})
+        pieces = []
+        for start, stop in zip(edges, [*edges[1:], None], strict=True):
+            covering = (r for r in spans if r["deadline_time"] <= start and (r["next_deadline_time"] is None or r["next_deadline_time"] > start))
+            if first := next(covering, None):
+                pieces.append(first | {"deadline_time": start, "next_deadline_time": stop})
+        return self.periods.sparkSession.createDataFrame([tuple(r[c] for c in PERIODS.names) for r in pieces], PERIODS)
+
     def _build_buckets(self) -> DataFrame:
         last_day = F.lit(self.last_day)
-        usable = self.periods.where(
+        periods = self.periods if self.valid else self._separate_periods()
+        usable = periods.where(
             F.col("deadline_time").isNotNull()
             & (F.col("next_deadline_time").isNull() | (F.col("next_deadline_time") > F.col("deadline_time")))
         )
@@ -293,9 +305,8 @@ class Calendar:
 
         Adds ``_pos``, ``_period_id`` and ``_label`` (NULL when no period
         contains the time).  On a valid calendar a time matches at most one
-        period, so no row is multiplied; on an invalid one a time can match
-        several, and callers that accept such calendars keep the match with
-        the least ``_pos`` (the first in array order).
+        period.  On an invalid one periods can overlap; a time in several of
+        them belongs to the first in array order.  So no row is multiplied.
         """
         if self.first_day is None:
             return (

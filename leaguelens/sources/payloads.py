@@ -1,8 +1,9 @@
 """League payload documents: validation, standings, entries.
 
 A payload is parsed once with the declared document schema.  Text is read as
-the content of a JSON array, which must then have exactly one element, an
-object; this refuses trailing text and several documents in a row.  Only where
+the first element of a JSON array whose second and last element is a checksum
+of the text.  Trailing text, several documents in a row and text that closes
+the array itself all leave something else in that place.  Only where
 an array is missing from the result is the document parsed again, element by
 element, to tell a missing array from one with an odd element.  All of it is
 per-row work: nothing here shuffles.
@@ -19,14 +20,18 @@ from leaguelens.functions import full_name
 
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
+#: Field of the element that ends the array in which a payload is parsed.
+_CLOSING = "_closing"
+
 MALFORMED = "malformed"
 NO_STANDINGS = "no_standings"
 
 
 def _documents(schema: T.StructType) -> Column:
-    """The payload read as the content of a JSON array of objects; NULL if it is anything else."""
-    text = F.concat(F.lit("["), F.col("payload"), F.lit("]"))
-    return F.from_json(text, T.ArrayType(schema), _PARSE_OPTIONS)
+    """The payload and a closing element read as a JSON array of objects; NULL if it is anything else."""
+    closing = F.concat(F.lit(f',{{"{_CLOSING}":'), F.xxhash64("payload").cast("string"), F.lit("}]"))
+    text = F.concat(F.lit("["), F.col("payload"), closing)
+    return F.from_json(text, T.ArrayType(T.StructType([*schema.fields, T.StructField(_CLOSING, T.LongType())])), _PARSE_OPTIONS)
 
 
 def _elements(texts: Column, schema: T.StructType) -> Column:
@@ -45,7 +50,8 @@ def parse_feeds(feeds: DataFrame, standing: T.StructType = schemas.STANDING) ->
     """
     documents = F.struct(_documents(schemas.league_payload(standing)).alias("_documents"))
     parsed = feeds.select(*feeds.columns, F.inline(F.array(documents)))
-    typed = F.when(F.size("_documents") == 1, F.col("_documents")[0])
+    alone = (F.size("_documents") == 2) & (F.get("_documents", F.lit(1))[_CLOSING] == F.xxhash64("payload"))
+    typed = F.when(alone, F.col("_documents")[0])
     partial = typed.isNotNull() & (typed["standings"].isNull() | typed["league_entries"].isNull())
     parsed = parsed.withColumn("_loose", F.when(partial, _documents(schemas.LOOSE_PAYLOAD)[0]))
     standings = F.coalesce(typed["standings"], _elements(F.col("_loose.standings"), standing))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from leaguelens import schemas
 from leaguelens.functions import utc_day
 from leaguelens.session import path_exists
+from leaguelens.sources.log_parts import log_parts, merged_days, merges, read_parts
 
 INPUT_SCHEMAS = {
     "league_feeds": schemas.LEAGUE_FEEDS,
@@ -73,12 +74,9 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     """
     if not path_exists(spark, log_path):
         return spark.createDataFrame([], schemas.SNAPSHOT)
-    return log_files(spark, log_path).select(*schemas.SNAPSHOT_COLUMNS)
-
-
-def log_files(spark: SparkSession, log_path: str) -> DataFrame:
-    """The log with its storage partition columns; listing the folder happens here, once."""
-    return spark.read.schema(schemas.LOG_STORAGE).parquet(log_path)
+    if done := merges(spark, log_path):
+        return read_parts(spark, log_parts(spark, log_path, done))
+    return spark.read.schema(schemas.LOG_STORAGE).parquet(log_path).select(*schemas.SNAPSHOT_COLUMNS)
 
 
 def _partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
@@ -93,7 +91,8 @@ def _partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
 
 def log_days(spark: SparkSession, log_path: str) -> list[date]:
     """The UTC days on which the log holds captures."""
-    return [date.fromisoformat(d) for d in _partition_values(spark, log_path, "update_date")]
+    values = _partition_values(spark, log_path, "update_date")
+    return [date.fromisoformat(d) for d in values if d[:1].isdigit()]
 
 
 def days_within(days: list[date], spans: list[tuple[datetime, datetime | None]]) -> list[date]:
@@ -110,6 +109,8 @@ def read_log_days(spark: SparkSession, log_path: str, days: list[date]) -> DataF
     """Log rows captured on the given UTC days; no other date folder is listed or opened."""
     if not days:
         return spark.createDataFrame([], schemas.SNAPSHOT)
+    if done := merges(spark, log_path):
+        return read_parts(spark, log_parts(spark, log_path, done, {d.isoformat() for d in days}))
     folders = [f"{log_path}/update_date={d.isoformat()}" for d in days]
     files = spark.read.schema(schemas.LOG_STORAGE).option("basePath", log_path).parquet(*folders)
     return files.select(*schemas.SNAPSHOT_COLUMNS)
@@ -132,10 +133,13 @@ def append_to_log(
     """Append snapshot rows to the log in append mode, columns matched by name.
 
     Existing files are never touched; the rows land in a new ``ingest``
-    partition.  Returns the ingest id.
+    partition, so a given ``ingest_id`` must be a new one.  Returns the ingest id.
     """
     ensure_log(spark, log_path)
     ingest_id = ingest_id or new_ingest_id()
+    if merged_days(spark, log_path, ingest_id):
+        # Partitions of this id have been merged and are no longer read.
+        ingest_id = new_ingest_id(ingest_id)
     (
         _log_rows(snapshots, ingest_id)
         .write.mode("append")
@@ -149,9 +153,12 @@ def put_log_batch(spark: SparkSession, snapshots: DataFrame, log_path: str, inge
     """Write one batch as the whole content of its ``ingest`` partition.
 
     Rewriting the same batch replaces its partitions instead of adding rows,
-    so a replayed stream batch lands exactly once.
+    so a replayed stream batch lands exactly once.  Dates for which the batch
+    has been merged with others hold its rows already and are left out.
     """
     ensure_log(spark, log_path)
+    if days := merged_days(spark, log_path, ingest_id):
+        snapshots = snapshots.where(~utc_day(F.col("update")).isin(days))
     (
         _log_rows(snapshots, ingest_id)
         .write.mode("overwrite")
@@ -195,6 +202,24 @@ def store_periods(periods: DataFrame, table_path: str) -> None:
     columns.coalesce(1).write.mode("overwrite").parquet(f"{table_path}/{PERIODS_FOLDER}")
 
 
+# Parts of the log whose rows the table takes into account, kept like its periods.
+COVERED_FOLDER = "_covered"
+
+
+def covered_parts(spark: SparkSession, table_path: str) -> set[str] | None:
+    """Keys of the log parts that the stored table covers; None if they were never recorded."""
+    path = f"{table_path}/{COVERED_FOLDER}"
+    if not path_exists(spark, path):
+        return None
+    return {r.part for r in spark.read.schema("part STRING").parquet(path).collect()}
+
+
+def store_covered_parts(spark: SparkSession, keys: set[str], table_path: str) -> None:
+    """Record the covered parts, once the table's rows take them into account."""
+    parts = spark.createDataFrame([(key,) for key in sorted(keys)], "part STRING")
+    parts.coalesce(1).write.mode("overwrite").parquet(f"{table_path}/{COVERED_FOLDER}")
+
+
 def overwrite_gameweek_table(table: DataFrame, table_path: str) -> None:
     """Replace the whole gameweek table, also when ``table`` has no rows."""
     (

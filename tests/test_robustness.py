@@ -26,11 +26,25 @@ GOOD = payload([standing(1, 5, 1, 5)], [entry(1)])
 def test_text_that_is_not_one_json_object_is_malformed(spark):
     # Deliberately broken documents, made up for this test.
     texts = [GOOD + " trailing", GOOD + GOOD, f"{GOOD},{GOOD}", "{'standings': []}", "[1]", "null", "", "<html>", GOOD[:-5]]
+    texts += [f"{GOOD}]", f"{GOOD}] x", f'{GOOD}],[{{"a":1}}', f'{GOOD},{{"_closing":1}}] x', f"{GOOD},"]
     landed = feeds(spark, [(k, utc(2025, 9, 1), utc(2025, 9, 1), t) for k, t in enumerate([*texts, GOOD, f" {GOOD}\n"])])
     rejected = payloads.validate_payloads(landed).collect()
     assert {(r.league_id, r.reason) for r in rejected} == {(k, "malformed") for k in range(len(texts))}
 
 
+def test_unscheduled_round_puts_no_snapshot_in_two_gameweeks(spark):
+    rounds = [(1, "2025-08-15T17:30:00Z"), (2, None), (3, "2025-08-30T10:00:00Z"), (4, "2025-08-20T10:00:00Z"), (5, "2025-09-20T10:00:00Z")]
+    broken = Calendar.latest(calendar_feeds(spark, [(utc(2025, 7, 1), rounds)]))
+    log = log_rows(spark, [log_row(1, 5, utc(2025, 8, 1)), log_row(1, 5, utc(2025, 8, 16)), log_row(1, 6, utc(2025, 9, 25))])
+    # The first round never closes, since the next one has no deadline.
+    assert [(r.league_entry, r.gameweek) for r in gameweek_table(log, broken).orderBy("league_entry").collect()] == [(5, "GW1"), (6, "GW1")]
+    rounds[1] = (2, "2025-08-22T10:00:00Z")
+    late = Calendar.latest(calendar_feeds(spark, [(utc(2025, 7, 1), rounds)]))
+    times = {utc(2025, 8, 21): "GW1", utc(2025, 8, 25): "GW2", utc(2025, 9, 1): "GW4", utc(2025, 9, 20, 10): "GW5"}
+    rows = gameweek_table(log_rows(spark, [log_row(1, k, t) for k, t in enumerate(times)]), late).orderBy("league_entry").collect()
+    assert [r.gameweek for r in rows] == list(times.values())
+
+
 def test_one_odd_element_costs_one_row(spark):
     doc = json.loads(GOOD) | {"standings": [standing(1, 5, 1, 5), 7, standing(2, 3, 2, 3)], "league_entries": [entry(1), "x"]}
     strange = [json.dumps(doc), '{"standings": "[]"}', '{"standings": {"a": 1}, "league_entries": [{"id": 4}]}']
