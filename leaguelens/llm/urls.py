@@ -21,6 +21,10 @@ FEATURES = (
 )
 
 
+#: Labelled URLs are dealt into this many folds for the suffix statistics of the examples.
+SUFFIX_FOLDS = 5
+
+
 class Rule(NamedTuple):
     """``verdict`` ("allow" or "block") for a host with its subdomains, below a path."""
 
@@ -88,7 +92,8 @@ def judge_urls(
     decide are also the labelled examples of a gradient-boosted tree
     classifier over lexical features, which judges all others: ``block`` from
     a probability of one half.  It is fitted on at most ``max_fit_urls``
-    examples, chosen by hash; suffix statistics count every labelled URL.  A
+    examples, chosen by hash; suffix statistics count every labelled URL, but for
+    an example only those outside its own fold, so that no label tells itself.  A
     host suffix without labelled URLs has a block rate of one half.
 
     A NULL URL, or one without ``://``, has an empty host and path and is
@@ -106,10 +111,12 @@ def judge_urls(
     rows = _lexical(ruled)
     label = (F.col("ruled") == "block").cast("double")
     labelled = rows.where("ruled IS NOT NULL").withColumn("label", label)
-    suffixes = stored(
-        labelled.groupBy("suffix").agg(F.sum("label").alias("blocked"), F.count("*").alias("seen")), "url-suffixes"
-    )
-    rows, labelled = (_with_suffixes(df, suffixes) for df in (rows, labelled))
+    labelled = labelled.withColumn("fold", F.pmod(F.xxhash64("url"), F.lit(SUFFIX_FOLDS)))
+    folds = stored(labelled.groupBy("suffix", "fold").agg(F.sum("label").alias("blocked"), F.count("*").alias("seen")), "url-suffixes")
+    suffixes = folds.groupBy("suffix").agg(F.sum("blocked").alias("blocked"), F.sum("seen").alias("seen"))
+    whole = suffixes.select("suffix", F.col("blocked").alias("all_blocked"), F.col("seen").alias("all_seen"))
+    others = folds.join(whole, "suffix").select("suffix", "fold", (F.col("all_blocked") - F.col("blocked")).alias("blocked"), (F.col("all_seen") - F.col("seen")).alias("seen"))
+    rows, labelled = _with_suffixes(rows, suffixes, ["suffix"]), _with_suffixes(labelled, others, ["suffix", "fold"])
     sample = stored(
         labelled.select("label", *FEATURES, F.xxhash64("url").alias("order"))
         .orderBy("order", "label", *FEATURES).limit(max_fit_urls),
@@ -129,10 +136,10 @@ def judge_urls(
     return judged.select("page_id", "host", "path", "rule", F.coalesce("ruled", by_trees).alias("verdict"), "block_score")
 
 
-def _with_suffixes(rows: DataFrame, suffixes: DataFrame) -> DataFrame:
+def _with_suffixes(rows: DataFrame, suffixes: DataFrame, keys: list[str]) -> DataFrame:
     """Add the block rate and count of the labelled URLs with the row's host suffix."""
     seen = F.coalesce("seen", F.lit(0))
-    return rows.join(suffixes, "suffix", "left").withColumns({
+    return rows.join(suffixes, keys, "left").withColumns({
         "suffix_block_rate": (F.coalesce("blocked", F.lit(0.0)) + 1) / (seen + 2),
         "suffix_log_count": F.log1p(seen),
     })

@@ -113,6 +113,20 @@ def test_domains_without_labelled_urls_are_judged_alike(spark):
     assert len({r.block_score for r in judged.where("rule IS NULL").collect()}) == 1
 
 
+def test_trees_learn_from_the_form_of_urls(spark):
+    # One host per URL; long paths with digits are blocked nine times out of ten.
+    rng = np.random.default_rng(3)
+    pages = []
+    for k in range(2100):
+        spam = bool(rng.random() < 0.5)
+        path = "".join(rng.choice(list("0123456789" if spam else "abcdefghij"), 30 if spam else 12))
+        blocked = spam if rng.random() < 0.9 else not spam
+        pages.append((k, f"http://h{k}.{('net' if k >= 1500 else 'com' if blocked else 'org')}/{path}", spam))
+    given = spark.createDataFrame(pages, "page_id int, url string, spam boolean")
+    judged = urls.judge_urls(given, [urls.Rule("block", "com", "/"), urls.Rule("allow", "org", "/")]).where("rule IS NULL").collect()
+    assert len(judged) == 600 and sum((r.verdict == "block") == pages[r.page_id][2] for r in judged) >= 510
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(k, k + 1) for k in range(10, 40)] + [(100, k) for k in range(50, 90)] + [(7, 7), (None, 3)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

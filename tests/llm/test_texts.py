@@ -226,3 +226,24 @@ def test_classifiers_on_held_out_documents(spark, which):
     assert len(tested) > 100 and np.mean([(r.score >= 0.5) == (r[which] == 1) for r in tested]) > 0.97
     assert len(rows) == 602 and all(0 <= r.score <= 1 for r in rows)
     assert {r.score for r in score(docs, labels.limit(0)).collect()} == {0.5}
+
+
+REAL = "The real text of the article, which is long enough to stand for itself. " * 3
+
+
+@pytest.mark.parametrize("page", [
+    f"<html><head><title>Menu</title><body><p>{REAL}</body></html>",
+    f"<head><title>Menu</title><div><p>{REAL}</div>",
+    f"<head><title>Menu</title>{REAL}",
+    f'<body><p class="ad">Buy now<p>{REAL}</body>',
+    f'<ul><li class="ad">Buy now<li>{REAL}</ul>',
+    f'<dl><dt class="ad">Buy<dd>{REAL}</dl>',
+    f'<table><tr><td class="menu">Home<td>{REAL}<tr><td class="ad">Buy</table>',
+    f'<div class="content-sidebar-wrap"><main><p>{REAL}</main><div class="sidebar"><p>More</div></div>',
+    f'<div class="site has-sidebar"><article><p>{REAL}</article><div class="sidebar">More</div></div>',
+    f'<div class="no-sidebar"><div><p>{REAL}</div></div>',
+    f'<article><p>{REAL}</article><div id="comments"><article><p>{"I disagree with all of it. " * 40}</article></div>',
+    f'<div><p>{REAL}</div><div class="sidebar"><article>Read this next</article></div>',
+])
+def test_articles_survive_open_tags_and_class_words(page):
+    assert main_text(page) == REAL.strip()
