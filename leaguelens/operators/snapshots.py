@@ -9,7 +9,7 @@ another table, so it uses a real join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaguelens import schemas
@@ -17,8 +17,8 @@ from leaguelens.functions import best_flag, full_name, rank_progress
 from leaguelens.sources.payloads import current_entries, parse_feeds
 
 
-def snapshots_from_parsed(parsed: DataFrame) -> DataFrame:
-    """Snapshot rows of an already parsed feed (see ``parse_feeds``)."""
+def snapshots_from_parsed(parsed: DataFrame, *kept: Column) -> DataFrame:
+    """Snapshot rows of an already parsed feed (see ``parse_feeds``), with further columns of its payloads."""
     valid = parsed.where(F.col("reason").isNull())
     per_team = valid.select(
         "league_id",
@@ -26,6 +26,7 @@ def snapshots_from_parsed(parsed: DataFrame) -> DataFrame:
         F.array_max(F.transform("doc.standings", lambda s: s["event_total"])).alias("_top"),
         F.col("doc.league_entries").alias("_entries"),
         F.explode("doc.standings").alias("s"),
+        F.struct(F.lit(None).alias("_"), *kept).alias("_kept"),
     )
     # Entries whose id equals the team key; an id listed twice matches twice,
     # a NULL key matches nothing, and no match keeps the row with NULL names.
@@ -54,7 +55,8 @@ def snapshots_from_parsed(parsed: DataFrame) -> DataFrame:
         "update",
         best_flag(s("event_total"), F.col("_top")).alias("best_gw"),
         rank_progress(s("rank"), s("last_rank")).alias("progress"),
-    )
+        "_kept.*",
+    ).drop("_")
 
 
 def build_snapshots(feeds: DataFrame) -> DataFrame:

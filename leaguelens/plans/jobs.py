@@ -35,8 +35,9 @@ from leaguelens.operators.reports import (
     with_headers,
 )
 from leaguelens.operators.snapshots import enrich_history, snapshots_from_parsed
+from leaguelens.operators.versions import telling_captures
 from leaguelens.sources.calendar import Calendar
-from leaguelens.sources.log_parts import read_parts, uncovered_parts
+from leaguelens.sources.log_parts import log_parts, merges, read_parts, replace_parts, uncovered_parts
 from leaguelens.sources.payloads import entries_from_parsed, parse_feeds, rejected_payloads
 from leaguelens.sources.tables import (
     append_to_log,
@@ -272,6 +273,17 @@ def daily_run(
         return refresh_gameweeks(spark, log_path, table_path, calendar, delivery.snapshots)
 
 
+def thin_log(spark: SparkSession, log_path: str, calendar: Calendar) -> None:
+    """Keep only the log's captures that say something new; the gameweek table stays the same.
+
+    The thinned rows are written in full before they replace the log's.
+    """
+    calendar.require_valid()
+    parts = log_parts(spark, log_path, merges(spark, log_path))
+    if parts:
+        replace_parts(spark, log_path, parts, telling_captures(read_parts(spark, parts), calendar))
+
+
 # ------------------------------------------------------------------- dashboard
 
 DASHBOARD_SECTIONS = ("last_update", "team_summary", "last_standings", "standings_history")

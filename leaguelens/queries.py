@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaguelens.operators import audits, gameweeks, reports, snapshots
+from leaguelens.operators import audits, gameweeks, outlooks, reports, snapshots, versions
 from leaguelens.plans import jobs
 from leaguelens.session import configure, new_workspace
 from leaguelens.sources import calendar as cal
@@ -62,6 +62,10 @@ class Inputs:
         """The gameweek table a full rebuild would store, as a lazy plan."""
         return gameweeks.gameweek_table(self.log, self.calendar())
 
+    def rounds(self) -> list[int]:
+        """The numbers of the latest calendar's rounds."""
+        return [r["id"] for r in self.calendar().rounds if r["id"] is not None]
+
     def league_row_bound(self) -> int:
         """Upper bound on rows per league in any report over the gameweek table."""
         return reports.league_row_bound(self.log, self.calendar().events)
@@ -276,6 +280,33 @@ def rebuild_after_calendar_change(spark: SparkSession, base_dir: str) -> DataFra
     return reports.table_changes(before, inputs.gameweek_table())
 
 
+def gameweek_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the gameweek table said at any moment, over the log and all landed payloads."""
+    inputs = Inputs(spark, base_dir)
+    return versions.gameweek_versions(versions.known_rows(inputs.log, inputs.feeds), inputs.calendar())
+
+
+def restore_gameweeks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The gameweek table with the rounds that were never captured."""
+    inputs = Inputs(spark, base_dir)
+    return outlooks.restore_gameweeks(inputs.gameweek_table(), inputs.rounds())
+
+
+def title_chances(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = Inputs(spark, base_dir)
+    return outlooks.title_chances(inputs.gameweek_table(), inputs.rounds())
+
+
+def fixture_luck(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Luck with fixtures, over the log with history back-filled and all landed payloads."""
+    inputs = Inputs(spark, base_dir)
+    needing = jobs.leagues_needing_backfill(inputs.log, inputs.history, jobs.BACKFILL_CUTOFF)
+    backfill = snapshots.backfill_history(inputs.history.join(needing, "league_id", "left_semi"), inputs.feeds)
+    log = inputs.log.unionByName(backfill).unionByName(snapshots.build_snapshots(inputs.feeds))
+    matches = payloads.head_to_head_table(inputs.table("head_to_head_feeds"))
+    return outlooks.fixture_luck(matches, gameweeks.gameweek_table(log, inputs.calendar()))
+
+
 def team_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = Inputs(spark, base_dir)
     return reports.team_summary(inputs.gameweek_table(), largest=inputs.league_row_bound())

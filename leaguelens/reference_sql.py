@@ -92,6 +92,8 @@ QUERIES = (
     "missed_points",
     "overall_rank",
     "rebuild_after_calendar_change",
+    "gameweek_versions",
+    "restore_gameweeks",
 )
 
 

@@ -44,14 +44,14 @@ class Part(NamedTuple):
 
 
 class Merge(NamedTuple):
-    """A committed merge: the parts it wrote, by date, and the keys of those replaced."""
+    """A committed merge: the dates it wrote, and the keys of the parts it replaced."""
 
     number: str
+    days: list[str]
     replaced: list[str]
 
     def parts(self, log_path: str) -> list[Part]:
-        days = sorted({key.split("/", 1)[0] for key in self.replaced})
-        return [Part(day, f"{MERGED}-{self.number}", f"{log_path}/{MERGED}/{self.number}/update_date={day}") for day in days]
+        return [Part(day, f"{MERGED}-{self.number}", f"{log_path}/{MERGED}/{self.number}/update_date={day}") for day in self.days]
 
 
 class ChangedLog(RuntimeError):
@@ -100,7 +100,7 @@ def merges(spark: SparkSession, log_path: str) -> list[Merge]:
     """The committed merges of a log, oldest first."""
     numbers = [s.getPath().getName() for s in _children(spark, f"{log_path}/{MERGED}")]
     texts = {n: read_text(spark, f"{log_path}/{MERGED}/{n}/{COMMIT}") for n in numbers}
-    return [Merge(n, json.loads(text)) for n, text in texts.items() if text is not None]
+    return [Merge(n, **json.loads(text)) for n, text in texts.items() if text is not None]
 
 
 def log_parts(spark: SparkSession, log_path: str, done: list[Merge], days: set[str] | None = None) -> list[Part]:
@@ -162,13 +162,19 @@ def merge_log(spark: SparkSession, log_path: str, min_parts: int = 2) -> int:
     small = [p for day, parts in by_day.items() if len(parts) >= min_parts and day != _NO_DATE for p in parts]
     if not small:
         return 0
+    replace_parts(spark, log_path, small, read_parts(spark, small))
+    return len(small)
+
+
+def replace_parts(spark: SparkSession, log_path: str, parts: list[Part], rows: DataFrame) -> None:
+    """Let ``rows`` take the place of the given parts, in one step once they are written in full."""
     # A number is used once, also if its merge was interrupted.
     used = [int(s.getPath().getName()) for s in _children(spark, f"{log_path}/{MERGED}")]
-    number = f"{max(used, default=0) + 1:06d}"
-    before = _contents(spark, small)
-    rows = read_parts(spark, small).withColumn("update_date", utc_day(F.col("update")))
-    rows.hint("rebalance", "update_date").write.partitionBy("update_date").parquet(f"{log_path}/{MERGED}/{number}")
-    if _contents(spark, small) != before:
+    folder = f"{log_path}/{MERGED}/{max(used, default=0) + 1:06d}"
+    before = _contents(spark, parts)
+    dated = rows.withColumn("update_date", utc_day(F.col("update")))
+    dated.hint("rebalance", "update_date").write.partitionBy("update_date").parquet(folder)
+    if _contents(spark, parts) != before:
         raise ChangedLog(f"{log_path} was written to while its parts were being merged")
-    write_text(spark, f"{log_path}/{MERGED}/{number}/{COMMIT}", json.dumps([p.key for p in small]))
-    return len(small)
+    commit = {"days": _values(spark, folder, "update_date"), "replaced": [p.key for p in parts]}
+    write_text(spark, f"{folder}/{COMMIT}", json.dumps(commit))

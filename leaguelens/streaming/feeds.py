@@ -78,7 +78,7 @@ class FeedBatchWriter:
             )
 
 
-def _trigger(writer, available_now: bool, interval: str | None):
+def trigger(writer, available_now: bool, interval: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=interval or "1 minute")
@@ -108,7 +108,7 @@ def start_feed_ingest(
         .writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint_path)
     )
-    return _trigger(writer, available_now, interval).start()
+    return trigger(writer, available_now, interval).start()
 
 
 def start_freshness(
@@ -141,12 +141,12 @@ def start_freshness(
         .option("checkpointLocation", checkpoint_path)
     )
     if state_partitions is None:
-        return _trigger(writer, available_now, interval).start()
+        return trigger(writer, available_now, interval).start()
     # The stream copies the session's settings when it starts.
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     try:
-        return _trigger(writer, available_now, interval).start()
+        return trigger(writer, available_now, interval).start()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
