@@ -98,5 +98,6 @@ def main(argv: list[str] | None = None) -> None:
             calendar if args.table else None,
             available_now=args.once,
             interval=args.interval,
+            calendar_path=args.calendar if args.table else None,
         )
         query.awaitTermination()

@@ -2,23 +2,23 @@
 
 Per-league numbering (``position``) runs after the gameweek table has
 reduced every team to one row per period, so a league holds at most its
-roster times its rounds however often it is polled; ``number_within``
-checks the largest league and numbers an oversized one across tasks.  Cross-league rankings
-(weekly top scorers) use a rank-limited window, which Spark pre-filters to
-the top rows per map task before the shuffle.
+roster times its rounds however often it is polled, and one ranking window
+numbers it.  Cross-league rankings (weekly top scorers) use a rank-limited
+window, which Spark pre-filters to the top rows per map task before the
+shuffle.  Reports that need no row of the table, only which team was captured
+in which gameweek, aggregate labelled log rows instead.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaguelens import schemas
 from leaguelens.functions import gameweek_label, gameweek_number, progress_symbol
 from leaguelens.functions.expressions import BEST, PROGRESS_DOWN, PROGRESS_UP
-from leaguelens.operators.numbering import MAX_GROUP_ROWS, largest_group, number_within
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -46,15 +46,9 @@ GREEN_POINTS = 2
 RED_POINTS = 1
 
 
-def league_row_bound(log: DataFrame, rounds: int) -> int:
-    """Upper bound on any league's rows in a gameweek-table report.
-
-    A league has at most one row per team and round, so its distinct teams
-    in the log times the calendar's rounds bounds every per-league report.
-    One narrow aggregate over the log, cheaper than measuring a report.
-    """
-    teams = log.groupBy("league_id").agg(F.count_distinct("league_entry").alias("teams"))
-    return (teams.agg(F.max("teams")).first()[0] or 0) * max(rounds, 1)
+def _numbered(rows: DataFrame, name: str, order: list[Column]) -> DataFrame:
+    """``rows`` with ``name`` = 1..n within each league, following ``order``."""
+    return rows.withColumn(name, F.row_number().over(Window.partitionBy("league_id").orderBy(*order)))
 
 
 def with_headers(report: DataFrame, headers: dict[str, str]) -> DataFrame:
@@ -67,13 +61,15 @@ def last_update(log: DataFrame) -> DataFrame:
     return log.groupBy("league_id").agg(F.max("update").alias("last_update"))
 
 
-def high_water_mark(log: DataFrame, table: DataFrame) -> DataFrame:
-    """Per league of the log, the newest capture time in the gameweek table (epoch if none)."""
-    leagues = log.select("league_id").distinct()
-    marks = table.groupBy("league_id").agg(F.max("update").alias("_mark"))
-    return leagues.join(marks, "league_id", "left").select(
-        "league_id", F.coalesce(F.col("_mark"), F.lit(EPOCH)).alias("mark")
-    )
+def high_water_mark(labelled: DataFrame) -> DataFrame:
+    """Per league of the log, the newest capture time in the gameweek table (epoch if none).
+
+    ``labelled`` are all log rows with their period; a team's newest capture
+    of a period is in the table, so the newest of all such captures is too.
+    """
+    in_table = F.col("gameweek").isNotNull() & F.col("league_entry").isNotNull()
+    mark = F.max(F.when(in_table, F.col("update")))
+    return labelled.groupBy("league_id").agg(F.coalesce(mark, F.lit(EPOCH)).alias("mark"))
 
 
 def history_present(log: DataFrame, history: DataFrame, cutoff: datetime) -> DataFrame:
@@ -86,21 +82,16 @@ def history_present(log: DataFrame, history: DataFrame, cutoff: datetime) -> Dat
 
 
 def latest_gameweek(table: DataFrame) -> DataFrame:
-    """Per league, the numerically highest gameweek (GW10 after GW9)."""
+    """Per league, the numerically highest gameweek (GW10 after GW9) of the table or of its labelled log rows."""
     rounds = table.groupBy("league_id").agg(F.max(gameweek_number(F.col("gameweek"))).alias("round"))
     return rounds.where(F.col("round").isNotNull()).select(
         "league_id", "round", gameweek_label(F.col("round")).alias("latest")
     )
 
 
-def team_summary(
-    table: DataFrame, max_group_rows: int = MAX_GROUP_ROWS, largest: int | None = None
-) -> DataFrame:
+def team_summary(table: DataFrame) -> DataFrame:
     """Season leaderboard by rank movement, one row per team, numbered within its league.
 
-    ``largest`` is an upper bound on rows per league if the caller knows one
-    (see ``league_row_bound``); otherwise the numbering measures it.
-
     Counts are of gameweek-table rows, i.e. of gameweeks, not snapshots.
     Each name is taken from the team's newest row where it is not NULL, so a
     renamed team shows its latest name.
@@ -125,7 +116,7 @@ def team_summary(
         F.desc("best_points"),
         F.asc("league_entry"),
     ]
-    numbered = number_within(scored, ["league_id"], order, "position", max_group_rows, largest)
+    numbered = _numbered(scored, "position", order)
     return numbered.select(
         "league_id",
         F.col("position").cast("int").alias("position"),
@@ -141,17 +132,16 @@ def team_summary(
 
 def latest_gameweek_rows(table: DataFrame) -> DataFrame:
     """The gameweek-table rows of each league's latest gameweek."""
-    latest = latest_gameweek(table).select("league_id", F.col("latest").alias("gameweek"))
-    return table.join(latest, ["league_id", "gameweek"], "left_semi")
+    rounds = table.withColumn("_round", gameweek_number(F.col("gameweek")))
+    latest = rounds.withColumn("_latest", F.max("_round").over(Window.partitionBy("league_id")))
+    return latest.where("_round = _latest").drop("_round", "_latest")
 
 
-def last_standings(
-    table: DataFrame, max_group_rows: int = MAX_GROUP_ROWS, largest: int | None = None
-) -> DataFrame:
+def last_standings(table: DataFrame) -> DataFrame:
     """Standings of each league's latest gameweek in display order, progress as symbols."""
     rows = latest_gameweek_rows(table)
     order = [F.asc_nulls_last("rank_sort"), F.asc("league_entry")]
-    numbered = number_within(rows, ["league_id"], order, "position", max_group_rows, largest)
+    numbered = _numbered(rows, "position", order)
     return numbered.select(
         "league_id",
         "gameweek",
@@ -169,16 +159,12 @@ def last_standings(
     )
 
 
-def standings_history(
-    table: DataFrame, max_group_rows: int = MAX_GROUP_ROWS, largest: int | None = None
-) -> DataFrame:
+def standings_history(table: DataFrame) -> DataFrame:
     """Every gameweek-table row, numbered chronologically, ordered newest first for display."""
-    if largest is None:
-        largest = largest_group(table, ["league_id"])
     chronological = [F.asc("update"), F.asc_nulls_last("rank_sort"), F.asc("league_entry")]
-    numbered = number_within(table, ["league_id"], chronological, "position", max_group_rows, largest)
+    numbered = _numbered(table, "position", chronological)
     newest_first = [F.desc("update"), F.asc_nulls_last("rank"), F.asc("position")]
-    shown = number_within(numbered, ["league_id"], newest_first, "show_order", max_group_rows, largest)
+    shown = _numbered(numbered, "show_order", newest_first)
     return shown.select(
         *schemas.GAMEWEEK_COLUMNS,
         F.col("position").cast("int").alias("position"),
@@ -340,40 +326,32 @@ def gameweek_points_percentiles(table: DataFrame, accuracy: int = 10_000) -> Dat
 def gameweek_coverage(table: DataFrame, rounds: DataFrame) -> DataFrame:
     """Per league, every calendar round from its first to its last covered one, with team counts.
 
-    ``rounds`` holds the calendar's ``id`` and ``gameweek``.  Each league's
-    range is expanded with ``sequence`` and matched to calendar ids by an
-    equi-join, so no league is paired with rounds outside its range.
+    ``table`` is the gameweek table or its labelled log rows; ``rounds`` holds
+    the calendar's ``id`` and ``gameweek``.  Each league's counts are a map of
+    at most one entry per round, so one pass gives its range and all counts.
     """
     numbered = table.select("league_id", "league_entry", gameweek_number(F.col("gameweek")).alias("round"))
-    teams = numbered.groupBy("league_id", "round").agg(F.count_distinct("league_entry").alias("teams"))
-    spans = teams.groupBy("league_id").agg(F.min("round").alias("_a"), F.max("round").alias("_b"))
-    wanted = spans.select("league_id", F.explode(F.sequence("_a", "_b")).alias("round"))
-    calendar_rounds = F.broadcast(rounds.select(F.col("id").alias("round"), "gameweek"))
-    listed = wanted.join(calendar_rounds, "round", "inner")
-    return listed.join(teams, ["league_id", "round"], "left").select(
-        "league_id",
-        F.col("round").cast("int").alias("round"),
-        "gameweek",
-        F.coalesce(F.col("teams"), F.lit(0)).cast("long").alias("teams"),
-        (F.coalesce(F.col("teams"), F.lit(0)) > 0).alias("covered"),
-    )
+    teams = numbered.where("round IS NOT NULL").groupBy("league_id", "round").agg(F.count_distinct("league_entry").alias("teams"))
+    counts = F.map_from_entries(F.collect_list(F.struct("round", "teams"))).alias("counts")
+    leagues = teams.groupBy("league_id").agg(F.sequence(F.min("round"), F.max("round")).alias("span"), counts)
+    wanted = leagues.select("league_id", "counts", F.explode("span").alias("round"))
+    listed = wanted.join(F.broadcast(rounds.select(F.col("id").alias("round"), "gameweek")), "round")
+    found = F.coalesce(F.col("counts")[F.col("round")], F.lit(0))
+    return listed.select("league_id", F.col("round").cast("int").alias("round"), "gameweek", found.cast("long").alias("teams"), (found > 0).alias("covered"))
 
 
-def unassigned_snapshots(log: DataFrame, table: DataFrame, first_deadline) -> DataFrame:
-    """Per league, every log row accounted for: kept, superseded, pre-season or without a team."""
-    pre = F.col("update") < F.lit(first_deadline) if first_deadline is not None else F.lit(False)
-    counts = log.groupBy("league_id").agg(
-        F.count("*").alias("rows"),
-        F.count_if(pre).alias("pre_season_rows"),
-        F.count_if(~pre & F.col("league_entry").isNull()).alias("null_team_rows"),
-    )
-    kept = table.groupBy("league_id").agg(F.count("*").alias("kept_rows"))
-    joined = counts.join(kept, "league_id", "left").withColumn(
-        "kept_rows", F.coalesce(F.col("kept_rows"), F.lit(0))
-    )
-    superseded = F.greatest(
-        F.col("rows") - F.col("pre_season_rows") - F.col("null_team_rows") - F.col("kept_rows"), F.lit(0)
-    )
-    return joined.select(
-        "league_id", "rows", "pre_season_rows", "null_team_rows", "kept_rows", superseded.alias("superseded_rows")
+def unassigned_snapshots(labelled: DataFrame, first_deadline) -> DataFrame:
+    """Per league, every log row accounted for: kept, superseded, pre-season or without a team.
+
+    ``labelled`` are all log rows with their period.  Each team and period
+    keeps one row, so counting rows per team and period tells everything.
+    """
+    early = F.col("update") < F.lit(first_deadline) if first_deadline is not None else F.lit(False)
+    per_period = labelled.groupBy("league_id", "league_entry", "gameweek").agg(F.count("*").alias("rows"), F.count_if(early).alias("early"))
+    kept = F.col("league_entry").isNotNull() & F.col("gameweek").isNotNull()
+    nobody = F.when(F.col("league_entry").isNull(), F.col("rows") - F.col("early")).otherwise(0)
+    counts = per_period.groupBy("league_id").agg(
+        F.sum("rows").alias("rows"), F.sum("early").alias("pre_season_rows"), F.sum(nobody).alias("null_team_rows"), F.count_if(kept).alias("kept_rows")
     )
+    superseded = F.greatest(F.col("rows") - F.col("pre_season_rows") - F.col("null_team_rows") - F.col("kept_rows"), F.lit(0))
+    return counts.withColumn("superseded_rows", superseded)

@@ -66,9 +66,9 @@ class Inputs:
         """The numbers of the latest calendar's rounds."""
         return [r["id"] for r in self.calendar().rounds if r["id"] is not None]
 
-    def league_row_bound(self) -> int:
-        """Upper bound on rows per league in any report over the gameweek table."""
-        return reports.league_row_bound(self.log, self.calendar().events)
+    def labelled_log(self) -> DataFrame:
+        """Every log row with its gameweek."""
+        return gameweeks.label_periods(self.log, self.calendar())
 
 
 # ------------------------------------------------------------------ calendar
@@ -223,26 +223,22 @@ def rebuild_gameweeks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def high_water_mark(spark: SparkSession, base_dir: str) -> DataFrame:
-    inputs = Inputs(spark, base_dir)
-    return reports.high_water_mark(inputs.log, inputs.gameweek_table())
+    return reports.high_water_mark(Inputs(spark, base_dir).labelled_log())
 
 
 def latest_gameweek(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.latest_gameweek(Inputs(spark, base_dir).gameweek_table())
+    return reports.latest_gameweek(Inputs(spark, base_dir).labelled_log().where("league_entry IS NOT NULL"))
 
 
 def unassigned_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = Inputs(spark, base_dir)
-    calendar = inputs.calendar()
-    table = gameweeks.gameweek_table(inputs.log, calendar)
-    return reports.unassigned_snapshots(inputs.log, table, calendar.first_deadline)
+    return reports.unassigned_snapshots(inputs.labelled_log(), inputs.calendar().first_deadline)
 
 
 def gameweek_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = Inputs(spark, base_dir)
-    calendar = inputs.calendar()
-    table = gameweeks.gameweek_table(inputs.log, calendar)
-    return reports.gameweek_coverage(table, calendar.periods)
+    teams = inputs.labelled_log().where("league_entry IS NOT NULL")
+    return reports.gameweek_coverage(teams, inputs.calendar().periods)
 
 
 def gameweek_flag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -309,17 +305,17 @@ def fixture_luck(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def team_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = Inputs(spark, base_dir)
-    return reports.team_summary(inputs.gameweek_table(), largest=inputs.league_row_bound())
+    return reports.team_summary(inputs.gameweek_table())
 
 
 def last_standings(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = Inputs(spark, base_dir)
-    return reports.last_standings(inputs.gameweek_table(), largest=inputs.league_row_bound())
+    return reports.last_standings(inputs.gameweek_table())
 
 
 def standings_history(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = Inputs(spark, base_dir)
-    return reports.standings_history(inputs.gameweek_table(), largest=inputs.league_row_bound())
+    return reports.standings_history(inputs.gameweek_table())
 
 
 def dashboard_render(spark: SparkSession, base_dir: str) -> DataFrame:

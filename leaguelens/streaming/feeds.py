@@ -13,6 +13,7 @@ after the last committed batch.  Batches are handled in ``foreachBatch``:
   whole log, so late rows and redeliveries end up as a full rebuild would
   have them, and the stored table is the only state.  The calendar may be a
   function, called for every batch, so a running stream follows its changes.
+  Given the folder where calendars land, a new one starts a batch of its own.
 
 Freshness is the one true streaming aggregate: a ``max`` per league kept in
 the state store, written out in full after each batch.
@@ -43,6 +44,17 @@ def feed_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: i
     return reader.parquet(landing_path)
 
 
+#: Marks rows that only tell of a new calendar.
+_CALENDAR = "_calendar_landed"
+
+
+def with_calendar_arrivals(feeds: DataFrame, calendar_path: str) -> DataFrame:
+    """The stream with a row for each calendar version that lands, so that it starts a batch without any payload."""
+    versions = feeds.sparkSession.readStream.schema(schemas.CALENDAR_FEEDS).parquet(calendar_path)
+    arrivals = versions.select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.LEAGUE_FEEDS), F.lit(True).alias(_CALENDAR))
+    return feeds.withColumn(_CALENDAR, F.lit(False)).unionByName(arrivals)
+
+
 @dataclass
 class FeedBatchWriter:
     """``foreachBatch`` handler: exactly-once log append, quarantine, optional refresh."""
@@ -61,6 +73,8 @@ class FeedBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         ingest_id = self.ingest_id(batch_id)
+        if _CALENDAR in batch.columns:
+            batch = batch.where(~F.col(_CALENDAR)).drop(_CALENDAR)
         if self.table_path is None:
             append_snapshots(
                 self.spark, batch, self.log_path, self.quarantine_path, ingest_id, exactly_once=True
@@ -96,16 +110,24 @@ def start_feed_ingest(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str | None = None,
+    calendar_path: str | None = None,
 ) -> StreamingQuery:
-    """Start ingesting the landing folder into the log (and the gameweek table, if given)."""
+    """Start ingesting the landing folder into the log (and the gameweek table, if given).
+
+    With ``calendar_path``, the folder where calendar versions land, a new
+    version also updates the table when no payload arrives.  A stream keeps
+    this choice for as long as it keeps its checkpoint.
+    """
     if table_path is not None:
         if calendar is None:
             raise ValueError("a calendar is needed to maintain the gameweek table")
         (calendar() if callable(calendar) else calendar).require_valid()
     handler = FeedBatchWriter(spark, name, log_path, quarantine_path, table_path, calendar)
+    stream = feed_stream(spark, landing_path, max_files_per_trigger)
+    if calendar_path is not None:
+        stream = with_calendar_arrivals(stream, calendar_path)
     writer = (
-        feed_stream(spark, landing_path, max_files_per_trigger)
-        .writeStream.foreachBatch(handler)
+        stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint_path)
     )
     return trigger(writer, available_now, interval).start()

@@ -304,7 +304,7 @@ def test_coverage_lists_missing_rounds_and_rows_are_accounted_for(spark, calenda
     coverage = reports.gameweek_coverage(table, calendar.periods)
     got = sorted((r.round, r.gameweek, r.teams, r.covered) for r in coverage.collect())
     assert got == [(1, "GW1", 2, True), (2, "GW2", 0, False), (3, "GW3", 1, True)]
-    counts = reports.unassigned_snapshots(log, table, calendar.first_deadline).first()
+    counts = reports.unassigned_snapshots(gameweeks.label_periods(log, calendar), calendar.first_deadline).first()
     assert (counts.rows, counts.pre_season_rows, counts.null_team_rows, counts.kept_rows, counts.superseded_rows) == (
         6, 1, 1, 3, 1,
     )

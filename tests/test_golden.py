@@ -93,7 +93,7 @@ def test_latest_gameweek_and_freshness(golden):
     log, table = golden
     assert reports.latest_gameweek(table).first().latest == "GW2"
     assert reports.last_update(log).first().last_update.day == 30
-    assert reports.high_water_mark(log, table).where(F.col("league_id") == 1).first().mark.day == 30
+    assert reports.high_water_mark(table).where(F.col("league_id") == 1).first().mark.day == 30
 
 
 def test_display_headers(golden):

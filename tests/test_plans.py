@@ -72,6 +72,17 @@ def test_payload_is_parsed_once_per_row(spark, base):
     assert text.count("from_json(ArrayType(StructType(") == 2
 
 
+@pytest.mark.parametrize("name", [
+    "team_summary", "last_standings", "standings_history", "high_water_mark", "latest_gameweek", "unassigned_snapshots", "gameweek_coverage",
+])
+def test_reports_scan_the_log_once_and_start_no_job_on_it(spark, base, name, monkeypatch):
+    opened = []
+    read = queries.tables.read_input
+    monkeypatch.setattr(queries.tables, "read_input", lambda spark, base, table: opened.append(table) or read(spark, base, table))
+    text = plan(getattr(queries, name)(spark, base))
+    assert text.count("standings_log.parquet") == 1 and opened.count("standings_log") == 1
+
+
 def test_gameweek_labels_take_one_scan_of_the_log(spark, base):
     text = plan(lazy(spark, base, "assign_gameweeks"))
     assert text.count("standings_log.parquet") == 1 and "SortMergeJoin" not in text
