@@ -55,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     for flag in ("--landing", "--checkpoint", "--log", "--quarantine", "--calendar", "--table"):
         stream.add_argument(flag, required=flag != "--table")
     stream.add_argument("--interval", default="1 minute")
+    stream.add_argument("--follow-calendar", action="store_true", help="update the table when a version lands in the --calendar folder, also without payloads")
     stream.add_argument("--once", action="store_true", help="process what has landed, then stop")
     return parser
 
@@ -98,6 +99,6 @@ def main(argv: list[str] | None = None) -> None:
             calendar if args.table else None,
             available_now=args.once,
             interval=args.interval,
-            calendar_path=args.calendar if args.table else None,
+            calendar_path=args.calendar if args.table and args.follow_calendar else None,
         )
         query.awaitTermination()
