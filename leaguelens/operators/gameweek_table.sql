@@ -11,9 +11,9 @@ gameweek_table AS (
         SELECT *, row_number() OVER (
             PARTITION BY league_id, league_entry, gameweek
             ORDER BY update DESC, total DESC NULLS LAST, event_total DESC NULLS LAST,
-                     best_gw DESC NULLS LAST, progress DESC NULLS LAST, last_rank DESC NULLS LAST,
-                     rank DESC NULLS LAST, rank_sort DESC NULLS LAST, entry_name DESC NULLS LAST,
-                     player_name DESC NULLS LAST
+                     best_gw DESC NULLS LAST, progress DESC NULLS LAST,
+                     player_name DESC NULLS LAST, last_rank DESC NULLS LAST,
+                     rank DESC NULLS LAST, rank_sort DESC NULLS LAST, entry_name DESC NULLS LAST
         ) AS rn
         FROM labelled
     ) WHERE rn = 1

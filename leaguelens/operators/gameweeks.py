@@ -2,7 +2,7 @@
 
 The gameweek table keeps, per (league, team, gameweek), the row with the
 greatest capture time; equal capture times fall back to the greatest total,
-event_total, best_gw and progress, then the remaining columns, so the choice
+event_total, best_gw, progress and player_name, then the remaining columns, so the choice
 is deterministic.  It is a rank-limited window: Spark keeps only the first
 row per key within each map task before the shuffle (``WindowGroupLimit``),
 so a heavily polled league sends at most one row per team and period from
@@ -20,7 +20,7 @@ from leaguelens.sources.calendar import Calendar
 TEAM_PERIOD = ["league_id", "league_entry", "gameweek"]
 
 # Order in which the newest row of a team and period is chosen.
-NEWEST_FIRST = ["update", "total", "event_total", "best_gw", "progress"]
+NEWEST_FIRST = ["update", "total", "event_total", "best_gw", "progress", "player_name"]
 _CARRIED = [c for c in schemas.SNAPSHOT_COLUMNS if c not in NEWEST_FIRST + ["league_id", "league_entry"]]
 
 

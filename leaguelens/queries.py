@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaguelens.operators import audits, gameweeks, outlooks, reports, snapshots, versions
+from leaguelens.operators import audits, gameweeks, managers, outages, outlooks, reports, snapshots, versions
 from leaguelens.plans import jobs
 from leaguelens.session import configure, new_workspace
 from leaguelens.sources import calendar as cal
@@ -40,6 +40,10 @@ class Inputs:
     def log(self) -> DataFrame:
         return self.table("standings_log")
 
+    def whole_log(self) -> DataFrame:
+        """Both parts of the season's log."""
+        return self.log.unionByName(self.table("spring_log"))
+
     @property
     def feeds(self) -> DataFrame:
         return self.table("league_feeds")
@@ -184,7 +188,7 @@ def team_name_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def manager_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Changes of manager over the whole season: both parts of the log."""
     inputs = Inputs(spark, base_dir)
-    return audits.manager_changes(inputs.log.unionByName(inputs.table("spring_log")))
+    return audits.manager_changes(inputs.whole_log())
 
 
 def approx_teams_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -303,6 +307,21 @@ def fixture_luck(spark: SparkSession, base_dir: str) -> DataFrame:
     return outlooks.fixture_luck(matches, gameweeks.gameweek_table(log, inputs.calendar()))
 
 
+def poller_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outages.poller_outages(Inputs(spark, base_dir).log)
+
+
+def shared_managers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Managers who seem to play in several leagues, over both parts of the log."""
+    return managers.shared_managers(Inputs(spark, base_dir).whole_log())
+
+
+def manager_strength(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Managers of all leagues compared, over both parts of the log."""
+    inputs = Inputs(spark, base_dir)
+    return managers.manager_strength(gameweeks.gameweek_table(inputs.whole_log(), inputs.calendar()))
+
+
 def team_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = Inputs(spark, base_dir)
     return reports.team_summary(inputs.gameweek_table())

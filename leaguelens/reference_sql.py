@@ -94,6 +94,7 @@ QUERIES = (
     "rebuild_after_calendar_change",
     "gameweek_versions",
     "restore_gameweeks",
+    "poller_outages",
 )
 
 
