@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from leaguelens.llm.storage import prepare, stored
+from leaguelens.session import new_workspace
 
 FOUND = "query_id long, vec_id long, score double"
-#: Queries that every task holds at once.
+RANKED = "query_id long, rank int, vec_id long, score double"
+#: Vectors that a task indexes at once, about.
+SEGMENT = 10_000
+#: Queries that the driver and every task hold at once, about.
 QUERY_BLOCK = 4096
 
 
@@ -27,18 +31,18 @@ class Projections:
         self.order = np.argsort(values, axis=0, kind="stable").T.copy()
         self.values = np.take_along_axis(values.T, self.order, axis=1)
 
-    def nearest(self, query: np.ndarray, at: np.ndarray, own: int, k: int, share: float, extra: int) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, query: np.ndarray, at: np.ndarray, own: int, k: int, share: float) -> tuple[np.ndarray, np.ndarray]:
         """Ids and distances of the ``k`` nearest found, nearest first, ties to the smaller id.
 
-        Windows around the query's place in each array double in width until
-        enough vectors lie in at least ``share`` of them; these are compared in
-        full.  The search ends when the ``k``-th distance lies within the reach
-        of the windows, or when they cover everything.
+        Windows around the query's place in each array widen until at least
+        ``k`` vectors lie in ``share`` of them; these are compared in full.
+        They then widen to the ``k``-th distance: a nearer vector lies in
+        each window with a chance of at least :func:`reach`'s, whatever the data.
+        The search ends when the windows reach that far or cover everything.
         """
         lines, size = self.values.shape
-        wanted, least = k + extra, share * lines
-        spread = np.maximum(self.values[:, -1] - self.values[:, 0], 1e-12)
-        width = float(spread.max()) * min(1.0, 4.0 * wanted / size)
+        least, scale = share * lines, reach(lines, share) / np.sqrt(len(query))
+        width = max(float((self.values[:, -1] - self.values[:, 0]).max()), 1e-12) * min(1.0, 4.0 * k / size)
         while True:
             hits = np.zeros(size, np.int32)
             begins = [np.searchsorted(v, a - width, "left") for v, a in zip(self.values, at, strict=True)]
@@ -47,13 +51,23 @@ class Projections:
                 hits[order[begin:end]] += 1
             found = np.flatnonzero(hits >= least)
             found = found[self.ids[found] != own]
-            if len(found) >= wanted or all(b == 0 and e == size for b, e in zip(begins, ends, strict=True)):
-                break
-            width *= 1.5
-        distances = np.sqrt(((self.vectors[found] - query) ** 2).sum(axis=1))
-        order = np.lexsort((self.ids[found], distances))
-        best = order[np.sort(np.unique(self.ids[found][order], return_index=True)[1])[:k]]
-        return self.ids[found][best], distances[best]
+            distances = np.sqrt(((self.vectors[found] - query) ** 2).sum(axis=1))
+            order = np.lexsort((self.ids[found], distances))
+            best = order[np.sort(np.unique(self.ids[found][order], return_index=True)[1])[:k]]
+            needed = distances[best[-1]] * scale if len(best) == k else width * 1.5
+            if width >= needed or all(b == 0 and e == size for b, e in zip(begins, ends, strict=True)):
+                return self.ids[found][best], distances[best]
+            width = needed
+
+
+def reach(lines: int, share: float) -> float:
+    """Half-width of windows, in standard deviations, that finds a vector at the searched distance.
+
+    With ``lines`` windows of this width the vector lies in at least ``share``
+    of them with a chance of about 0.95; nearer ones have a greater chance.
+    """
+    chance = min(share + 1.65 * np.sqrt(share * (1 - share) / lines), 0.999)
+    return NormalDist().inv_cdf((1 + chance) / 2)
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -66,15 +80,15 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 
 def nearest_vectors(
-    vectors: DataFrame, queries: DataFrame, k: int = 10, lines: int = 48, share: float = 0.6, extra: int = 200, seed: int = 5
+    vectors: DataFrame, queries: DataFrame, k: int = 10, lines: int = 48, share: float = 0.6, seed: int = 5
 ) -> DataFrame:
     """Return ``query_id, rank, vec_id, score``: the ``k`` nearest of ``vectors`` found for each of ``queries``.
 
     Both have ``vec_id`` and ``embedding``.  ``score`` is the Euclidean
     distance in double precision; a query's own id is no candidate.  Every
     task indexes segments of the vectors it reads by ``lines`` random
-    projections, so all rows are indexed and memory stays bounded; a segment's
-    search compares at least ``k + extra`` vectors in full.
+    projections, so all rows are indexed and memory stays bounded.  Queries are
+    searched in blocks; the result of each is stored before the next is read.
 
     Vectors that are NULL, zero or hold NULL or non-finite components take no
     part, nor do those of another length than the query.  Repeated ids are
@@ -82,43 +96,51 @@ def nearest_vectors(
     than ``k``, all are returned.  Other columns are ignored.
     """
     spark = prepare(vectors.sparkSession)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
     asked = stored(usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")), "queries")
     blocks = -(-asked.count() // QUERY_BLOCK)
     block = F.pmod(F.xxhash64("vec_id"), F.lit(max(blocks, 1)))
-    data, found = usable(vectors), []
-    for number in range(blocks):
-        rows = asked.where(block == number).orderBy("vec_id").collect()
-        found.append(data.mapInArrow(_searcher(rows, k, lines, share, extra, seed), FOUND))
-    if not found:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    near = reduce(DataFrame.unionByName, found).groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return near.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _searcher(rows: list, k: int, lines: int, share: float, extra: int, seed: int):
+    folder = new_workspace(spark, "neighbours")
+    spark.createDataFrame([], RANKED).write.parquet(folder)
+    for number in range(blocks):
+        rows = asked.where(block == number).collect()
+        near = usable(vectors).mapInArrow(_searcher(rows, k, lines, share, seed), FOUND)
+        near = near.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")).withColumn("rank", rank)
+        near.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score").write.mode("append").parquet(folder)
+    return spark.read.schema(RANKED).parquet(folder)
+
+
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of a task in batches of up to ``SEGMENT`` rows."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= SEGMENT:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _searcher(rows: list, k: int, lines: int, share: float, seed: int):
     """A task that searches each segment it reads for every query of a block."""
     queries = {r.vec_id: np.array(r.vector) for r in rows}
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _segments(batches):
             ids = batch.column(0).to_numpy()
             lengths = batch.column(1).value_lengths().to_numpy()
             flat = batch.column(1).flatten().to_numpy()
             begins = np.cumsum(lengths) - lengths
-            out: tuple[list, list, list] = ([], [], [])
             for length in np.unique(lengths):
                 rows = np.flatnonzero(lengths == length)
                 line = np.random.default_rng([seed, length]).normal(size=(length, lines)) / np.sqrt(length)
                 index = Projections(ids[rows], flat[begins[rows, None] + np.arange(length)], line)
                 for query_id, query in queries.items():
                     if len(query) == length:
-                        near, distances = index.nearest(query, query @ line, query_id, k, share, extra)
-                        out[0].append(np.full(len(near), query_id))
-                        out[1].append(near)
-                        out[2].append(distances)
-            if out[0]:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in out], ["query_id", "vec_id", "score"])
+                        near, distances = index.nearest(query, query @ line, query_id, k, share)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.full(len(near), query_id)), pa.array(near), pa.array(distances)], ["query_id", "vec_id", "score"]
+                        )
 
     return search

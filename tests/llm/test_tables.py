@@ -90,6 +90,24 @@ def test_nearest_vectors_reach_the_recall_of_brute_force(spark):
     assert neighbours.nearest_vectors(table, table.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("seed", range(5))
+@pytest.mark.parametrize("size", [64, 256])
+def test_full_segments_keep_their_recall(seed, size):
+    # Unit vectors without any structure, the hardest case for projections.
+    rng = np.random.default_rng(seed)
+    vectors = rng.normal(size=(neighbours.SEGMENT, size))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    lines = rng.normal(size=(size, 48)) / np.sqrt(size)
+    index = neighbours.Projections(np.arange(len(vectors)), vectors, lines)
+    hits = 0
+    for query in range(0, len(vectors), 200):
+        found, _ = index.nearest(vectors[query], vectors[query] @ lines, query, 10, 0.6)
+        exact = ((vectors - vectors[query]) ** 2).sum(axis=1)
+        exact[query] = np.inf
+        hits += len(set(found.tolist()) & set(np.argsort(exact)[:10].tolist()))
+    assert hits >= 0.9 * 500
+
+
 def test_url_rules_and_features(spark):
     rules = [urls.Rule("allow", "org", "/"), urls.Rule("block", "a.org", "/x"), urls.Rule("block", "com", "/")]
     given = {
