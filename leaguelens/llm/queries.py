@@ -75,7 +75,7 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC archives in the shared folder and report each record as read back."""
     archives = new_workspace(spark, "warc")
     warc.write_archives(_table(spark, folder, "pages"), archives)
-    records = warc.read_archives(spark, archives, with_data=False).where("last")
+    records = warc.read_archives(spark, archives).where("last")
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 

@@ -83,7 +83,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     rows.select(record.alias("value")).write.option("lineSep", RECORD_END).option("compression", "gzip").text(folder)
 
 
-def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = 1 << 20, with_data: bool = True) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = 1 << 20) -> DataFrame:
     """Read archives as a table of payload chunks of at most ``chunk_bytes`` bytes.
 
     One row per record and chunk number.  ``payload_bytes`` and
@@ -91,7 +91,6 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = 1 << 20,
     row marked ``last`` has those of the whole payload; no reader ever holds a
     whole one.  An empty payload has one empty chunk.  A revisit has one row
     without data, with the length and digest that its headers state.
-    ``with_data=False`` leaves ``data`` NULL and only measures the payloads.
     """
     prepare(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("path")
@@ -100,9 +99,9 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = 1 << 20,
         rows: list[dict] = []
         for batch in batches:
             for path in batch.column(0).to_pylist():
-                for row in _chunks(path, chunk_bytes, with_data):
+                for row in _chunks(path, chunk_bytes):
                     rows.append(row)
-                    if len(rows) == (ROWS_A_BATCH if with_data else 1000):
+                    if len(rows) == ROWS_A_BATCH:
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows = []
         yield pa.RecordBatch.from_pylist(rows, schema)
@@ -136,7 +135,7 @@ def _page(urn: str | None) -> int | None:
     return int(value) if value.lstrip("-").isdigit() else None
 
 
-def _chunks(path: str, chunk_bytes: int, with_data: bool) -> Iterator[dict]:
+def _chunks(path: str, chunk_bytes: int) -> Iterator[dict]:
     """The chunk rows of one archive file."""
     with _open(path) as stream:
         while line := stream.readline():
@@ -164,7 +163,7 @@ def _chunks(path: str, chunk_bytes: int, with_data: bool) -> Iterator[dict]:
                 left, size = left - len(data), size + len(data)
                 digest.update(data)
                 yield row | {
-                    "chunk_no": number, "last": not left, "data": data if with_data else None, "payload_bytes": size,
+                    "chunk_no": number, "last": not left, "data": data, "payload_bytes": size,
                     "payload_digest": base64.b32encode(digest.digest()).decode(),
                 }
                 number += 1
