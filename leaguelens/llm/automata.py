@@ -88,14 +88,17 @@ class Automaton:
                 self.next[parent][symbol] = match
                 self._fold(match, state)
 
-    def score(self, text: str) -> float:
-        """Mean log-likelihood of the symbols and the end of ``text``; minus infinity if the format excludes it."""
+    def score(self, text: str, strict: bool = True) -> float:
+        """Mean log-likelihood of the symbols and the end of ``text``; minus infinity if the format excludes it.
+
+        If not ``strict``, what was never seen after a state counts as seen half a
+        time, and the rest is read from the start state.
+        """
         state, total = 0, 0.0
-        for symbol in text.translate(SYMBOLS):
-            if symbol not in self.next[state]:
+        for symbol in [*text.translate(SYMBOLS), None]:
+            uses = self.ends[state] if symbol is None else self.uses[state].get(symbol, 0)
+            if strict and not uses:
                 return -math.inf
-            total += math.log(self.uses[state][symbol] / self._seen(state))
-            state = self.next[state][symbol]
-        if not self.ends[state]:
-            return -math.inf
-        return (total + math.log(self.ends[state] / self._seen(state))) / (len(text) + 1)
+            total += math.log((uses or 0.5) / self._seen(state))
+            state = self.next[state].get(symbol, 0)
+        return total / (len(text) + 1)

@@ -183,6 +183,19 @@ def test_inferred_format_finds_short_credentials_with_and_without_digits(symbols
     assert found == [("format", 14, 26)]
 
 
+def test_ordinary_words_are_no_secrets(spark):
+    # Made-up credentials: two in five are plain words, as careless users choose them.
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice(["ba", "con", "ter", "mi", "na", "tion", "ly", "re"]) for _ in range(6))
+    key = lambda: "".join(rng.choices("0123456789GHJKMNPQghjkmnpq", k=24))
+    texts = [f"a {word()} and {word()} password={word() if k % 5 < 2 else key()} end" for k in range(1000)]
+    bare = [key() for _ in range(20)]
+    docs = spark.createDataFrame([(k, t, "", 0.0) for k, t in enumerate(texts + bare)], DOCS)
+    found = {r.doc_id: [s.kind for s in r.secrets] for r in secrets.find_secrets(docs).collect()}
+    assert sum("format" in found[k] for k in range(1000)) <= 10
+    assert sum(found[k] == ["format"] for k in range(1000, 1020)) >= 16
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><a>Home</a></nav><div class="ad">Buy this now</div>
 <article><header><h1>A &amp; B</h1></header><p>First <b>bold</b>
  text<br>goes on and on, with a good number of words in it.<p>Short.</p><div class="comments"><p>me too</p></div>
