@@ -7,7 +7,9 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from leaguelens import queries
+from leaguelens.operators.reach import update_team_sketches
 from leaguelens.plans import jobs
+from leaguelens.plans.leaderboard import refresh_with_leaderboard
 from leaguelens.session import configure
 from leaguelens.sources import tables
 from leaguelens.sources.calendar import Calendar
@@ -42,6 +44,12 @@ def _parser() -> argparse.ArgumentParser:
         job = sub.add_parser(name, help=text)
         for flag in ("--calendar", "--log", "--table"):
             job.add_argument(flag, required=True)
+        if name == "refresh":
+            job.add_argument("--leaderboard", help="folder of the stored leaderboard to keep current with the table")
+
+    sketch = sub.add_parser("sketch", help="sketch the teams captured each day, for counts over any range of days")
+    for flag in ("--log", "--sketches"):
+        sketch.add_argument(flag, required=True)
 
     merge = sub.add_parser("merge", help="merge the small files of the log; run it while nothing is appended")
     merge.add_argument("--log", required=True)
@@ -77,7 +85,13 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "rebuild":
         jobs.rebuild_from_log(spark, args.log, _calendar(spark, args.calendar), args.table)
     elif args.command == "refresh":
-        jobs.refresh_gameweeks(spark, args.log, args.table, _calendar(spark, args.calendar))
+        calendar = _calendar(spark, args.calendar)
+        if args.leaderboard:
+            refresh_with_leaderboard(spark, args.log, args.table, args.leaderboard, calendar)
+        else:
+            jobs.refresh_gameweeks(spark, args.log, args.table, calendar)
+    elif args.command == "sketch":
+        update_team_sketches(spark, args.log, args.sketches)
     elif args.command == "merge":
         merge_log(spark, args.log)
     elif args.command == "report":

@@ -89,23 +89,35 @@ def latest_gameweek(table: DataFrame) -> DataFrame:
     )
 
 
-def team_summary(table: DataFrame) -> DataFrame:
-    """Season leaderboard by rank movement, one row per team, numbered within its league.
+def team_counts(table: DataFrame) -> DataFrame:
+    """What the leaderboard needs to know of each team, with the number of its gameweeks.
 
     Counts are of gameweek-table rows, i.e. of gameweeks, not snapshots.
     Each name is taken from the team's newest row where it is not NULL, so a
-    renamed team shows its latest name.
+    renamed team shows its latest name; beside it stands that row's capture time.
     """
     def named_at(column: str):
         return F.when(F.col(column).isNotNull(), F.col("update"))
 
-    counted = table.groupBy("league_id", "league_entry").agg(
+    return table.groupBy("league_id", "league_entry").agg(
         F.max_by("entry_name", named_at("entry_name")).alias("entry_name"),
         F.max_by("player_name", named_at("player_name")).alias("player_name"),
+        F.max(named_at("entry_name")).alias("entry_named_at"),
+        F.max(named_at("player_name")).alias("player_named_at"),
         F.count_if(F.col("progress") == PROGRESS_UP).alias("total_green"),
         F.count_if(F.col("progress") == PROGRESS_DOWN).alias("total_red"),
         F.count_if(F.col("best_gw") == BEST).alias("best_points"),
+        F.count("*").alias("gameweeks"),
     )
+
+
+def team_summary(table: DataFrame) -> DataFrame:
+    """Season leaderboard by rank movement, one row per team, numbered within its league."""
+    return leaderboard(team_counts(table))
+
+
+def leaderboard(counted: DataFrame) -> DataFrame:
+    """Score and number the teams that :func:`team_counts` counted."""
     scored = counted.withColumn(
         "progress_points", GREEN_POINTS * F.col("total_green") - RED_POINTS * F.col("total_red")
     )

@@ -13,6 +13,8 @@ changes, the next refresh also computes the gameweeks whose period moved.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -108,6 +110,7 @@ def refresh_gameweeks(
     table_path: str,
     calendar: Calendar,
     new_rows: DataFrame | None = None,
+    replacing: Callable[[list[str]], AbstractContextManager] = nullcontext,
 ) -> RefreshResult:
     """Bring the stored gameweek table up to date with log rows it has not seen.
 
@@ -119,6 +122,9 @@ def refresh_gameweeks(
     A table that was not built from the stored log has no record of this.
     Then the new rows are those newer than its per-league marks.  Gameweeks whose period the calendar has moved are computed
     again too, with or without new rows.
+
+    ``replacing`` is entered with the labels of the gameweeks computed again
+    while their partitions are replaced.
     """
     calendar.require_valid()
     parts = None
@@ -145,7 +151,8 @@ def refresh_gameweeks(
     days = days_within(log_days(spark, log_path), calendar.spans_of(list(labels)))
     if days:
         rows = label_periods(read_log_days(spark, log_path, days), calendar)
-        overwrite_gameweeks(newest_per_team_period(rows.where(F.col("gameweek").isin(*labels))), table_path)
+        with replacing(sorted(labels)):
+            overwrite_gameweeks(newest_per_team_period(rows.where(F.col("gameweek").isin(*labels))), table_path)
     if moved:
         # A moved period without any row replaces no partition, so its old rows are still there.
         kept = read_gameweek_table(spark, table_path).where(F.col("gameweek").isin(*moved))

@@ -79,7 +79,7 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.schema(schemas.LOG_STORAGE).parquet(log_path).select(*schemas.SNAPSHOT_COLUMNS)
 
 
-def _partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """Values of a table's first partition column, from one listing of its top level."""
     if not path_exists(spark, path):
         return []
@@ -91,7 +91,7 @@ def _partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
 
 def log_days(spark: SparkSession, log_path: str) -> list[date]:
     """The UTC days on which the log holds captures."""
-    values = _partition_values(spark, log_path, "update_date")
+    values = partition_values(spark, log_path, "update_date")
     return [date.fromisoformat(d) for d in values if d[:1].isdigit()]
 
 
@@ -180,7 +180,7 @@ def read_gameweek_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 def stored_gameweeks(spark: SparkSession, table_path: str) -> set[str]:
     """Labels of the gameweeks that the stored table has a partition for."""
-    return set(_partition_values(spark, table_path, "gameweek"))
+    return set(partition_values(spark, table_path, "gameweek"))
 
 
 # Periods under which the stored table was computed, kept beside its partitions (readers skip the name).

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from leaguelens import cli
+from leaguelens.operators.reach import read_team_sketches
+from leaguelens.plans.leaderboard import StoredLeaderboard
 from leaguelens.session import new_workspace
 from leaguelens.sources import tables
 
@@ -17,6 +19,13 @@ def test_report_and_rebuild(spark, data_dir):
     cli.main(["rebuild", "--calendar", f"{base}/calendar_feeds.parquet", "--log", log, "--table", f"{root}/gw"])
     cli.main(["refresh", "--calendar", f"{base}/calendar_feeds.parquet", "--log", log, "--table", f"{root}/gw"])
     assert tables.read_gameweek_table(spark, f"{root}/gw").count() > 0
+    cli.main([
+        "refresh", "--calendar", f"{base}/calendar_feeds.parquet", "--log", log, "--table", f"{root}/gw",
+        "--leaderboard", f"{root}/board",
+    ])
+    assert StoredLeaderboard(spark, f"{root}/board", f"{root}/gw").report().count() > 0
+    cli.main(["sketch", "--log", log, "--sketches", f"{root}/sketches"])
+    assert read_team_sketches(spark, f"{root}/sketches").count() > 0
 
 
 def test_ingest_and_stream_once(spark, data_dir):
