@@ -11,6 +11,10 @@ shingles to counting groups in packed arrays, and the groups send back only
 those that occur in several documents.  The others can be in no intersection,
 so the rest of the work needs neither them nor the texts.
 
+All occurrences of a shingle meet in one group, except those of frequent ones,
+such as a notice on every page.  These are found and counted beforehand, in
+bounded space, and their occurrences are spread over groups of their own.
+
 Copies have equal sets and take part once.  Groups of near copies would still
 give a pair for every two members, so the join runs twice: first each document
 is compared with one central document for each prefix shingle; then only
@@ -36,6 +40,10 @@ from leaguelens.llm.tokens import mixed, shingle_sets
 
 #: Shingles that one counting group, and one task before it sends, hold at most on average.
 GROUP_SHINGLES = 4_000_000
+#: Frequent shingles number no more than this, at any size of the corpus.
+MOST_FREQUENT = 1_000_000
+#: Shingles that a task holds before it adds them to its counters.
+COUNTED_SHINGLES = 1_000_000
 #: Bits of a shingle's hash that are sent; the number of its group adds the others.
 SENT_BITS = 40
 #: Parts of the hash range in which common shingles are counted to bound an intersection.
@@ -98,9 +106,75 @@ def _documents(row: NamedTuple) -> np.ndarray:
     return np.repeat(unpack(row.docs).astype(np.int64) + row.base, unpack(row.counts).astype(np.int64))
 
 
-def common_shingles(docs: DataFrame, width: int, groups: int) -> DataFrame:
-    """``doc_id, shingles`` with the packed shingles that a document shares with any other, rare ones first."""
-    columns = [f.split()[0] for f in MESSAGE.split(", ")]
+class Frequent(NamedTuple):
+    """Frequent shingles in ascending order, and about how many documents hold each."""
+
+    shingles: np.ndarray
+    seen: np.ndarray
+
+    @property
+    def codes(self) -> np.ndarray:
+        """What is sent for each: its position, with the top bits spread over all parts of the hash range."""
+        position = np.arange(len(self.shingles), dtype=np.uint64)
+        return position | position % np.uint64(PARTS) << np.uint64(SENT_BITS - 3)
+
+
+def frequent_shingles(docs: DataFrame, width: int, total: int, least: int) -> Frequent:
+    """All shingles that ``least`` documents or more hold, and none that fewer than half as many do.
+
+    Each task keeps a fixed number of counters.  When more shingles want one,
+    all counters fall by as much as frees enough of them.  Over all tasks this
+    loses at most ``total`` occurrences divided by that number, half of
+    ``least``.  At most ``2 * total / least`` shingles are returned.
+    """
+    counters = max(1, -(-2 * total // least))
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        held: list[np.ndarray] = []
+        size = 0
+
+        def count() -> None:
+            nonlocal kept, counts, size
+            found = np.sort(np.concatenate(held))
+            heads = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+            values = np.concatenate([kept, found[heads]])
+            counts = np.concatenate([counts, np.diff(np.append(heads, len(found)))])
+            order = np.argsort(values, kind="stable")
+            values, counts = values[order], counts[order]
+            heads = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+            kept, counts = values[heads], np.add.reduceat(counts, heads)
+            if len(kept) > counters:
+                counts = counts - np.partition(counts, -counters - 1)[-counters - 1]
+                kept, counts = kept[counts > 0], counts[counts > 0]
+            held.clear()
+            size = 0
+
+        for batch in batches:
+            for _, shingles in shingle_sets(batch.column(0), width):
+                held.append(shingles)
+                size += len(shingles)
+                if size >= max(COUNTED_SHINGLES, counters):
+                    count()
+        if size:
+            count()
+        yield pa.RecordBatch.from_arrays([pa.array(kept.view(np.int64)), pa.array(counts)], ["shingle", "seen"])
+
+    tallies = docs.select("text").mapInArrow(tally, "shingle long, seen long")
+    rows = tallies.groupBy("shingle").agg(F.sum("seen").alias("seen")).where(F.col("seen") * 2 >= least).toPandas()
+    shingles = rows["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(shingles)
+    return Frequent(shingles[order], rows["seen"].to_numpy(np.int64)[order])
+
+
+def sent_shingles(docs: DataFrame, width: int, groups: int, frequent: Frequent, group_shingles: int) -> DataFrame:
+    """Every document's shingles in packed messages to counting groups.
+
+    Groups from number ``groups`` on get the frequent shingles, all those of a
+    document in one of them.
+    """
+    spread = np.uint64(max(1, -(-2 * int(frequent.seen.sum()) // group_shingles)))
+    codes = frequent.codes
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
@@ -109,8 +183,13 @@ def common_shingles(docs: DataFrame, width: int, groups: int) -> DataFrame:
             shingles = np.concatenate([x for _, x in held])
             owner = np.repeat(np.array([d for d, _ in held], np.int64), [len(x) for _, x in held])
             place = ((shingles >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
-            rows = list(_messages(place, None, owner, shingles & np.uint64((1 << SENT_BITS) - 1)))
-            return _batch(rows)
+            values = shingles & np.uint64((1 << SENT_BITS) - 1)
+            if len(codes):
+                at = np.minimum(np.searchsorted(frequent.shingles, shingles), len(codes) - 1)
+                often = frequent.shingles[at] == shingles
+                values = np.where(often, codes[at], values)
+                place = np.where(often, groups + (mixed(owner.astype(np.uint64)) % spread).astype(np.int64), place)
+            return _batch(list(_messages(place, None, owner, values)))
 
         for batch in batches:
             ids = batch.column(0).to_pylist()
@@ -118,21 +197,32 @@ def common_shingles(docs: DataFrame, width: int, groups: int) -> DataFrame:
                 if len(shingles):
                     held.append((ids[row], shingles))
                     size += len(shingles)
-                if size >= GROUP_SHINGLES:
+                if size >= group_shingles:
                     yield flush()
                     held, size = [], 0
         if held:
             yield flush()
 
+    return docs.select("doc_id", "text").mapInArrow(send, MESSAGE)
+
+
+def common_shingles(docs: DataFrame, width: int, groups: int, frequent: Frequent, group_shingles: int = GROUP_SHINGLES) -> DataFrame:
+    """``doc_id, shingles`` with the packed shingles that a document shares with any other, rare ones first."""
+    columns = [f.split()[0] for f in MESSAGE.split(", ")]
+
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         side = int(rows["place"].iloc[0])
         owner = np.concatenate([_documents(r) for r in rows.itertuples()])
         shingles = np.concatenate([unpack(x) for x in rows["shingles"]])
-        order = np.argsort(shingles, kind="stable")
-        shingles, owner = shingles[order], owner[order]
-        heads = np.flatnonzero(np.diff(shingles, prepend=shingles[0] + np.uint64(1)))
-        counts = np.diff(np.append(heads, len(shingles)))
-        seen = np.repeat(counts, counts)
+        if side >= groups:
+            side = groups
+            seen = frequent.seen[(shingles & np.uint64((1 << SENT_BITS - 3) - 1)).astype(np.int64)]
+        else:
+            order = np.argsort(shingles, kind="stable")
+            shingles, owner = shingles[order], owner[order]
+            heads = np.flatnonzero(np.diff(shingles, prepend=shingles[0] + np.uint64(1)))
+            counts = np.diff(np.append(heads, len(shingles)))
+            seen = np.repeat(counts, counts)
         common = seen > 1
         owner, shingles, seen = owner[common], shingles[common], seen[common]
         if not len(owner):
@@ -150,7 +240,7 @@ def common_shingles(docs: DataFrame, width: int, groups: int) -> DataFrame:
         parts = np.split(shingles, heads[1:])
         return pd.DataFrame({"doc_id": owner[heads], "shingles": [x.tobytes() for x in parts]})
 
-    sent = docs.select("doc_id", "text").mapInArrow(send, MESSAGE)
+    sent = sent_shingles(docs, width, groups, frequent, group_shingles)
     counted = sent.groupBy("place").applyInPandas(count, MESSAGE)
     return counted.groupBy("place").applyInPandas(gather, "doc_id long, shingles binary")
 
@@ -233,7 +323,9 @@ def verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFram
     return both.where(F.col("shared") * threshold.denominator >= union * threshold.numerator).select("a", "b")
 
 
-def link_documents(docs: DataFrame, width: int = 5, threshold: Fraction = Fraction(3, 4)) -> DataFrame:
+def link_documents(
+    docs: DataFrame, width: int = 5, threshold: Fraction = Fraction(3, 4), group_shingles: int = GROUP_SHINGLES
+) -> DataFrame:
     """Return ``doc_id, n_shingles, component_id`` for every document.
 
     Words are what stands between white space, A-Z as a-z.  A set holds the
@@ -246,6 +338,9 @@ def link_documents(docs: DataFrame, width: int = 5, threshold: Fraction = Fracti
     Of rows that share a ``doc_id`` the smallest text counts, once.  Rows
     without ``doc_id`` count as one document that is linked with nothing.
     Other columns are ignored.
+
+    ``group_shingles`` bounds what one group of the count holds on average; it
+    does not change the result.
     """
     prepare(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -257,7 +352,9 @@ def link_documents(docs: DataFrame, width: int = 5, threshold: Fraction = Fracti
     linked = summaries.where("doc_id IS NOT NULL AND n_shingles > 0")
     classes = stored(linked.groupBy("low", "high", "n_shingles").agg(F.min("doc_id").alias("first")), "shingle-classes")
     total = linked.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-    common = common_shingles(docs.where("doc_id IS NOT NULL"), width, max(1, -(-total // GROUP_SHINGLES)))
+    docs = docs.where("doc_id IS NOT NULL")
+    frequent = frequent_shingles(docs, width, total, max(4, group_shingles // 4, -(-2 * total // MOST_FREQUENT)))
+    common = common_shingles(docs, width, max(1, -(-total // group_shingles)), frequent, group_shingles)
     firsts = classes.select(F.col("first").alias("doc_id"), "n_shingles")
     sets = stored(common.join(firsts, "doc_id"), "shingle-sets")
     links = stored(_links(sets, threshold), "shingle-links")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -59,6 +60,23 @@ def test_components_equal_those_of_all_pairs(spark, seed):
     assert got == plain_components(texts)
 
 
+def test_a_notice_in_every_document_overfills_no_group(spark):
+    # Made-up texts: near copies, each followed by the same 60 words.
+    notice = " ".join(f"notice{k}" for k in range(60))
+    texts = [f"{t} {notice}" for t in near_copies(random.Random(5)) if t]
+    docs = spark.createDataFrame([(k, t, None, 0.5) for k, t in enumerate(texts)], DOCS).repartition(3)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.link_documents(docs, group_shingles=200).collect()}
+    assert got == plain_components(texts)
+
+    total = sum(n for n, _ in got.values())
+    frequent = shingle_join.frequent_shingles(docs, 5, total, len(texts))
+    assert 56 <= len(frequent.shingles) <= 2 * total / len(texts)
+    held = Counter()
+    for row in shingle_join.sent_shingles(docs, 5, -(-total // 200), frequent, 200).collect():
+        held[row.place] += len(shingle_join.unpack(row.shingles))
+    assert sum(held.values()) == total and max(held.values()) < 3 * 200 + 60
+
+
 def test_documents_without_id_and_with_repeated_ids(spark):
     docs = spark.createDataFrame([(1, "a b", None, 0.0), (1, "a b", None, 0.0), (None, "a b", None, 0.0)], DOCS)
     got = {(r.doc_id, r.n_shingles, r.component_id) for r in shingle_join.link_documents(docs).collect()}
