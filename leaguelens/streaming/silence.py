@@ -40,7 +40,7 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _write(rows: DataFrame, path: str, batch: int) -> None:
-    writer = rows.withColumn("batch", F.lit(batch)).coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = rows.withColumn("batch", F.lit(batch)).hint("rebalance").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("batch").parquet(path)
 
 
