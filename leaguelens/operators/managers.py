@@ -102,6 +102,8 @@ def manager_strength(table: DataFrame, shrink: float = 10.0, precision: float =
     aggregations over the members of leagues, and only its sums reach the
     driver.  Gameweeks of a league with the same members are one group with a
     weight, which makes the members' table many times smaller than ``table``.
+    Tables are merged in sorted order, as a broadcast in every step would pass
+    all managers through the driver each time.
     The search ends when the remaining error has fallen by ``precision``.
     """
     spark = table.sparkSession
@@ -113,6 +115,9 @@ def manager_strength(table: DataFrame, shrink: float = 10.0, precision: float =
         df.write.parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
+    def merged(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFrame:
+        return left.join(right.hint("merge"), on)
+
     level = ["league_id", "gameweek"]
     teams = stored(rows.groupBy(*level, "manager").agg(F.sum("points").alias("points"), F.count("*").alias("teams")), "teams")
     member = [F.xxhash64(F.lit(seed), "manager", "teams") for seed in (1, 2)]
@@ -121,20 +126,19 @@ def manager_strength(table: DataFrame, shrink: float = 10.0, precision: float =
     )
     same = ["league_id", "size", "set_0", "set_1"]
     groups = levels.groupBy(*same).agg(F.count("*").alias("weight"), F.min("gameweek").alias("gameweek"))
-    members = stored(teams.join(groups, level).select(*same, "manager", "teams", (F.col("weight") / F.col("size")).alias("weight")), "members")
+    members = stored(merged(teams, groups, level).select(*same, "manager", "teams", (F.col("weight") / F.col("size")).alias("weight")), "members")
 
     above = F.col("points") - F.col("teams") * F.col("total") / F.col("size")
-    start = teams.join(levels, level).groupBy("manager").agg(
+    start = merged(teams, levels, level).groupBy("manager").agg(
         F.sum(above).alias("residual"), F.sum("teams").alias("rounds"), F.count_distinct("league_id").alias("leagues")
     )
     scale = F.col("rounds") + F.lit(shrink)
-    state = start.withColumns({"strength": F.lit(0.0), "direction": F.col("residual") / scale})
+    state = stored(start.withColumns({"strength": F.lit(0.0), "direction": F.col("residual") / scale}), "start")
     mean, first, number = teams.agg(F.sum("points") / F.sum("teams")).first()[0], None, 0
     while True:
-        state = stored(state, f"state-{number}")
-        sums = members.join(state.select("manager", "direction"), "manager").groupBy(*same).agg(F.sum(F.col("teams") * F.col("direction")).alias("sum"))
-        taken = members.join(sums, same).groupBy("manager").agg(F.sum(F.col("teams") * F.col("weight") * F.col("sum")).alias("taken"))
-        step = stored(state.join(taken, "manager").withColumn("image", scale * F.col("direction") - F.col("taken")).drop("taken"), f"step-{number}")
+        sums = merged(members, state.select("manager", "direction"), "manager").groupBy(*same).agg(F.sum(F.col("teams") * F.col("direction")).alias("sum"))
+        taken = merged(members, sums, same).groupBy("manager").agg(F.sum(F.col("teams") * F.col("weight") * F.col("sum")).alias("taken"))
+        step = stored(merged(state, taken, "manager").withColumn("image", scale * F.col("direction") - F.col("taken")).drop("taken"), f"step-{number}")
         product = lambda a, b: F.sum(F.col(a) * F.col(b) / scale)
         left, cross, squares, along = step.agg(
             product("residual", "residual"), product("residual", "image"), product("image", "image"), F.sum(F.col("direction") * F.col("image"))

@@ -9,6 +9,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from leaguelens.operators.managers import manager_strength, shared_managers
 from leaguelens.operators.outages import poller_outages
@@ -87,6 +88,21 @@ def test_manager_strength_solves_the_least_squares(spark):
     assert manager_strength(table.limit(0)).collect() == []
 
 
+def test_manager_strength_sends_no_table_through_the_driver(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def planned(self, *args, **options):
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        return write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", planned)
+    rows = [log_row(league, 1, utc(2025, 8, 20), points=league * 10) | {"player_name": name, "gameweek": "GW1"} for league in (1, 2) for name in ("A", f"B{league}")]
+    schema = log_rows(spark, []).schema.add("gameweek", "string")
+    manager_strength(spark.createDataFrame([tuple(r[c] for c in schema.names) for r in rows], schema))
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_outages_count_leagues_at_one_instant(spark):
     day = utc(2025, 8, 10)
     # Two leagues go silent at different times of the tenth; the first returns exactly at midnight of the thirteenth.
