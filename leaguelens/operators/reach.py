@@ -34,10 +34,10 @@ def update_team_sketches(spark: SparkSession, log_path: str, sketch_path: str) -
     Merging a sketch twice changes nothing, so a run that ends before it
     records what it covered is simply repeated.
     """
-    parts, keys = uncovered_parts(spark, log_path, covered_parts(spark, sketch_path) or set())
+    parts, keys = uncovered_parts(spark, log_path, covered_parts(spark, sketch_path)[0] or set())
     if parts:
         team_sketches(read_parts(spark, parts)).write.mode("append").parquet(sketch_path)
-        store_covered_parts(spark, keys, sketch_path)
+        store_covered_parts(spark, keys, sketch_path, whole=True)
     return len(parts)
 
 

@@ -2,10 +2,14 @@
 
 Correctness is defined by the full rebuild; the incremental refresh must
 produce the same table.  It finds the gameweeks that new rows touch, computes
-them again for all leagues from the log's date folders they cover, and
-replaces only those partitions.  Parquet has no atomic commit of several
-partitions, but an interrupted one leaves partitions missing, and every
-refresh also computes those: nothing is read from what is being replaced.
+them again for all leagues and replaces only those partitions.  A stored
+gameweek holds each team's newest row of the log parts that the table covers,
+so it is computed from these rows and the parts not covered yet: the cost
+follows what was appended, not the log.  Without a record that the table holds
+covered parts whole, it is computed from the log's date folders.  Parquet has no atomic commit of several
+partitions, but old files stay until all new ones are written, and an
+interrupted commit leaves partitions missing, which every refresh computes
+from the log.
 
 The periods a table was computed under are stored with it.  When the calendar
 changes, the next refresh also computes the gameweeks whose period moved.
@@ -17,6 +21,7 @@ from collections.abc import Callable
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -82,7 +87,7 @@ def rebuild_from_log(spark: SparkSession, log_path: str, calendar: Calendar, tab
     """Rebuild the gameweek table from the stored log and record which of its parts the table covers."""
     _, keys = uncovered_parts(spark, log_path, set())
     rebuild_gameweeks(read_log(spark, log_path), calendar, table_path)
-    store_covered_parts(spark, keys, table_path)
+    store_covered_parts(spark, keys, table_path, whole=True)
 
 
 # --------------------------------------------------------------------- refresh
@@ -114,13 +119,14 @@ def refresh_gameweeks(
 ) -> RefreshResult:
     """Bring the stored gameweek table up to date with log rows it has not seen.
 
-    ``new_rows`` are log rows already appended by the caller (an ingest run
-    or a stream batch); they may be older than the table's newest capture,
-    and each still forces the recomputation of its gameweek.  Without them,
-    the new rows are those in parts of the log that the table does not cover
-    yet, whatever their capture time; no other part is opened to find them.
-    A table that was not built from the stored log has no record of this.
-    Then the new rows are those newer than its per-league marks.  Gameweeks whose period the calendar has moved are computed
+    The new rows are those in parts of the log that the table does not cover
+    yet, whatever their capture time, also those of an earlier append that no
+    refresh followed; no other part is opened to find them.  Each forces the
+    recomputation of its gameweek.
+    A table that was not built from the stored log has no full record of this.
+    Then the new rows are ``new_rows``, log rows already appended by the caller
+    (an ingest run or a stream batch), or else those newer than the table's
+    per-league marks.  Gameweeks whose period the calendar has moved are computed
     again too, with or without new rows.
 
     ``replacing`` is entered with the labels of the gameweeks computed again
@@ -128,8 +134,8 @@ def refresh_gameweeks(
     """
     calendar.require_valid()
     parts = None
-    if new_rows is None:
-        covered = covered_parts(spark, table_path)
+    covered, whole = covered_parts(spark, table_path)
+    if whole or new_rows is None:
         new_parts, parts = uncovered_parts(spark, log_path, covered or set())
         new_rows = None if covered is None else read_parts(spark, new_parts)
     if new_rows is None:
@@ -137,10 +143,10 @@ def refresh_gameweeks(
         log = read_log(spark, log_path).join(marks, "league_id", "left")
         new_rows = log.where(F.col("mark").isNull() | (F.col("update") > F.col("mark")))
     # At most one label per calendar round comes back to the driver.
+    labelled = label_periods(new_rows.select(*schemas.SNAPSHOT_COLUMNS), calendar)
     touched = sorted(
         r.gameweek
-        for r in label_periods(new_rows.select(*schemas.SNAPSHOT_COLUMNS), calendar)
-        .where(F.col("gameweek").isNotNull() & F.col("league_entry").isNotNull())
+        for r in labelled.where(F.col("gameweek").isNotNull() & F.col("league_entry").isNotNull())
         .select("gameweek")
         .distinct()
         .collect()
@@ -148,11 +154,18 @@ def refresh_gameweeks(
     stored = stored_gameweeks(spark, table_path)
     moved = moved_gameweeks(spark, table_path, calendar)
     labels = set(touched) | moved | {r["gameweek"] for r in calendar.rounds if r["gameweek"] not in stored}
-    days = days_within(log_days(spark, log_path), calendar.spans_of(list(labels)))
-    if days:
+    # Gameweeks whose stored rows stand for all covered parts of the log.
+    extended = (set(touched) & stored) - moved if whole else set()
+    sources = []
+    if extended:
+        kept = read_gameweek_table(spark, table_path)
+        sources += [rows.where(F.col("gameweek").isin(*extended)) for rows in (kept, labelled)]
+    if days := days_within(log_days(spark, log_path), calendar.spans_of(list(labels - extended))):
         rows = label_periods(read_log_days(spark, log_path, days), calendar)
+        sources.append(rows.where(F.col("gameweek").isin(*labels - extended)))
+    if sources:
         with replacing(sorted(labels)):
-            overwrite_gameweeks(newest_per_team_period(rows.where(F.col("gameweek").isin(*labels))), table_path)
+            overwrite_gameweeks(newest_per_team_period(reduce(DataFrame.unionByName, sources)), table_path)
     if moved:
         # A moved period without any row replaces no partition, so its old rows are still there.
         kept = read_gameweek_table(spark, table_path).where(F.col("gameweek").isin(*moved))
@@ -161,7 +174,8 @@ def refresh_gameweeks(
             return RefreshResult(touched)
         store_periods(calendar.periods, table_path)
     if parts is not None:
-        store_covered_parts(spark, parts, table_path)
+        # Without any stored gameweek, all were computed from the log.
+        store_covered_parts(spark, parts, table_path, whole or not stored)
     return RefreshResult(touched)
 
 

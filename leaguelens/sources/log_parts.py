@@ -73,6 +73,17 @@ def _values(spark: SparkSession, path: str, column: str) -> list[str]:
     return [n.split("=", 1)[1] for n in names if n.startswith(f"{column}=")]
 
 
+def _writers(spark: SparkSession, log_path: str, days: list[str]) -> list[tuple[str, str]]:
+    """(date, append) of every folder below the given dates, from one listing: a log has hundreds of dates."""
+    files, root = _folder(spark, log_path)
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folders = spark.sparkContext._gateway.new_array(new_path, len(days))
+    for i, day in enumerate(days):
+        folders[i] = new_path(root, f"update_date={day}")
+    found = [s.getPath().toString().rsplit("/", 2)[1:] for s in files.listStatus(folders) if s.isDirectory()]
+    return sorted((day.split("=", 1)[1], name.split("=", 1)[1]) for day, name in found if name.startswith("ingest="))
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """A small file's text; None if there is no such file."""
     files, target = _folder(spark, path)
@@ -106,10 +117,7 @@ def merges(spark: SparkSession, log_path: str) -> list[Merge]:
 def log_parts(spark: SparkSession, log_path: str, done: list[Merge], days: set[str] | None = None) -> list[Part]:
     """The parts that together hold every row of the log once, of all dates or of the given ones."""
     listed = [d for d in _values(spark, log_path, "update_date") if days is None or d in days]
-    parts = {}
-    for day in listed:
-        folder = f"{log_path}/update_date={day}"
-        parts |= {f"{day}/{w}": Part(day, w, f"{folder}/ingest={w}") for w in _values(spark, folder, "ingest")}
+    parts = {f"{d}/{w}": Part(d, w, f"{log_path}/update_date={d}/ingest={w}") for d, w in _writers(spark, log_path, listed)}
     for merge in done:
         for key in merge.replaced:
             parts.pop(key, None)

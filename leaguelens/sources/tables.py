@@ -204,19 +204,25 @@ def store_periods(periods: DataFrame, table_path: str) -> None:
 
 # Parts of the log whose rows the table takes into account, kept like its periods.
 COVERED_FOLDER = "_covered"
+COVERED = "part STRING, whole BOOLEAN"
 
 
-def covered_parts(spark: SparkSession, table_path: str) -> set[str] | None:
-    """Keys of the log parts that the stored table covers; None if they were never recorded."""
+def covered_parts(spark: SparkSession, table_path: str) -> tuple[set[str] | None, bool]:
+    """Keys of the log parts that the stored table covers, None if they were never recorded.
+
+    Also whether it takes each of their rows into account.  A refresh by capture
+    times alone may have passed over some.
+    """
     path = f"{table_path}/{COVERED_FOLDER}"
     if not path_exists(spark, path):
-        return None
-    return {r.part for r in spark.read.schema("part STRING").parquet(path).collect()}
+        return None, False
+    rows = spark.read.schema(COVERED).parquet(path).collect()
+    return {r.part for r in rows}, bool(rows) and all(r.whole for r in rows)
 
 
-def store_covered_parts(spark: SparkSession, keys: set[str], table_path: str) -> None:
+def store_covered_parts(spark: SparkSession, keys: set[str], table_path: str, whole: bool) -> None:
     """Record the covered parts, once the table's rows take them into account."""
-    parts = spark.createDataFrame([(key,) for key in sorted(keys)], "part STRING")
+    parts = spark.createDataFrame([(key, whole) for key in sorted(keys)], COVERED)
     parts.coalesce(1).write.mode("overwrite").parquet(f"{table_path}/{COVERED_FOLDER}")
 
 

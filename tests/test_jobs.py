@@ -162,3 +162,33 @@ def test_refresh_follows_a_moved_deadline(spark, calendar):
 def test_broken_newer_calendar_is_passed_over(spark):
     versions = [(utc(2025, 7, 1), THREE_ROUNDS), (utc(2025, 7, 2), [(1, None)])]
     assert Calendar.latest_valid(calendar_feeds(spark, versions)).events == 3
+
+
+def test_daily_run_reads_only_the_log_parts_that_the_table_lacks(spark, calendar, monkeypatch):
+    from collections import Counter
+
+    from leaguelens.operators import gameweeks
+    from tests.compare import spark_rows
+
+    def delivery(day, total):
+        moment = utc(2025, 8, day, 8)
+        return feeds(spark, [(1, moment, moment, payload([standing(1, 5, 1, total)], [entry(1)]))])
+
+    root = new_workspace(spark, "jobs-daily")
+    log, table, quarantine = f"{root}/log", f"{root}/table", f"{root}/quarantine"
+    seed = [log_row(1, t, utc(2025, 8, d), points=d) for t in (1, 2) for d in (16, 23, 24, 31)]
+    tables.append_to_log(spark, log_rows(spark, seed), log, "seed")
+    jobs.rebuild_from_log(spark, log, calendar, table)
+    # No refresh follows this append; the next daily run makes up for it.
+    jobs.append_snapshots(spark, delivery(17, 40), log, quarantine)
+    opened, overwrite = [], jobs.overwrite_gameweeks
+
+    def watched(rows, table_path):
+        opened.extend(rows.inputFiles())
+        overwrite(rows, table_path)
+
+    monkeypatch.setattr(jobs, "overwrite_gameweeks", watched)
+    jobs.daily_run(spark, delivery(25, 50), calendar, log, table, quarantine)
+    assert opened and not [file for file in opened if "ingest=seed" in file]
+    stored = Counter(spark_rows(tables.read_gameweek_table(spark, table)))
+    assert stored == Counter(spark_rows(gameweeks.gameweek_table(tables.read_log(spark, log), calendar)))
